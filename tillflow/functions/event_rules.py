@@ -62,7 +62,7 @@ def _string_value(obj: Column, name: str, as_json: Column) -> Column:
 
 
 def decode_events(records: DataFrame) -> DataFrame:
-    """Decode non-blank records.
+    """Decode non-blank records, keeping the records' own columns.
 
     Adds ``parse_ok``; the string values ``transaction_id``, ``customer_id``
     and ``region_id``; the JSON text of every required field
@@ -106,9 +106,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     event_time = F.when(t_str.rlike(_ISO_INSTANT), t_str.try_cast("timestamp"))
 
     return step2.select(
-        "event_seq",
-        "received_at",
-        "payload",
+        *records.columns,
         "parse_ok",
         *[
             _string_value(o, name, j[name]).alias(name)
