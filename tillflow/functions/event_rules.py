@@ -52,7 +52,17 @@ def is_blank(payload: Column) -> Column:
 
 
 def _field_json(obj: Column, name: str) -> Column:
-    return F.to_json(F.try_variant_get(obj, f"$.{name}", "variant"))
+    """The field's JSON text: numbers exactly as written in the payload
+    (``82.00`` stays ``82.00``), other values re-encoded from the decoded
+    object.  A quoted key cannot appear unescaped inside a JSON string, so
+    the pattern only meets the key itself."""
+    encoded = F.to_json(F.try_variant_get(obj, f"$.{name}", "variant"))
+    written = F.regexp_extract(
+        F.col("payload"), '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
+    )
+    return F.when(
+        encoded.rlike(_NUMBER_JSON) & (written != ""), written
+    ).otherwise(encoded)
 
 
 def _string_value(obj: Column, name: str, as_json: Column) -> Column:

@@ -15,8 +15,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import has_visible_char, strict_date
+from tillflow.functions.text import (
+    PLAIN_DECIMAL_TEXT,
+    UNSIGNED_INT_TEXT,
+    has_visible_char,
+    strict_date,
+)
 from tillflow.functions.warehouse_rules import MONEY, with_warehouse_types
+from tillflow.operators.audits import (
+    audit_foreign_keys,
+    audit_not_null,
+    audit_unique,
+    audit_value_bounds,
+)
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.joins import bounded_broadcast
 from tillflow.operators.keys import gapless_keys
@@ -213,8 +224,6 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def star_audit_checks(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Violation frames that must all be empty before a load is published."""
-    from tillflow.operators.audits import audit_foreign_keys, audit_not_null, audit_unique
-
     return {
         "unique": audit_unique(star, STAR_UNIQUE_KEYS),
         "not_null": audit_not_null(star).filter(F.col("nulls") > 0),
@@ -382,3 +391,100 @@ def warehouse_full_load(spark: SparkSession, root: str, warehouse_root: str | No
     published = read_star(spark, published_load_dir(spark, target))
     assert load_dir == published_load_dir(spark, target)
     return load_row_counts(staging, published)
+
+
+def valid_and_fact_counts(lines: DataFrame) -> DataFrame:
+    """One row: warehouse-valid lines and the fact rows they reduce to."""
+    typed = with_warehouse_types(staging_rows_like(lines))
+    valid = typed.agg(F.count_if("is_valid").alias("valid_rows"))
+    facts = sales_rows(staging_rows_like(lines)).agg(F.count(F.lit(1)).alias("fact_rows"))
+    stacked = valid.select("valid_rows", F.lit(None).cast("bigint").alias("fact_rows")).unionByName(
+        facts.select(F.lit(None).cast("bigint").alias("valid_rows"), "fact_rows")
+    )
+    return stacked.agg(
+        F.max("valid_rows").cast("bigint").alias("valid_rows"),
+        F.max("fact_rows").cast("bigint").alias("fact_rows"),
+    )
+
+
+def staging_rows_like(lines: DataFrame) -> DataFrame:
+    """The eight text fields of lines that may lack a file position."""
+    return lines.select(*TRANSACTION_FIELDS)
+
+
+def load_expectations(table_lines: DataFrame, staging: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Load checks, one row each: (check_name, actual, expected, passed).
+
+    ``passed`` compares null-safely, so a missing value fails a check.
+    """
+    amount = "decimal(38,2)"
+    fact = star["fact_transactions"]
+    summary = star["fact_region_daily_sales"]
+    checks = [
+        (
+            "fact_duplicate_ids",
+            fact.groupBy("transaction_id").count().filter(F.col("count") > 1).agg(F.count(F.lit(1))),
+            fact.agg(F.lit(0)),
+        ),
+        (
+            "fact_rows_vs_summary_count",
+            fact.agg(F.count(F.lit(1))),
+            summary.agg(F.sum("transaction_count")),
+        ),
+        (
+            "fact_sales_vs_summary_sales",
+            fact.agg(F.sum("transaction_amount")),
+            summary.agg(F.sum("total_sales")),
+        ),
+        (
+            "customer_keys_gapless",
+            star["dim_customer"].agg(F.max("customer_key")),
+            star["dim_customer"].agg(F.count(F.lit(1))),
+        ),
+        ("staging_rows", staging.agg(F.count(F.lit(1))), table_lines.agg(F.count(F.lit(1)))),
+    ]
+    rows = None
+    for name, actual, expected in checks:
+        a = actual.select(F.col(actual.columns[0]).cast(amount).alias("actual"), F.lit(None).cast(amount).alias("expected"))
+        e = expected.select(F.lit(None).cast(amount).alias("actual"), F.col(expected.columns[0]).cast(amount).alias("expected"))
+        pair = a.unionByName(e).agg(F.max("actual").alias("actual"), F.max("expected").alias("expected"))
+        pair = pair.select(F.lit(name).alias("check_name"), "actual", "expected")
+        rows = pair if rows is None else rows.unionByName(pair)
+    return rows.withColumn("passed", F.col("actual").eqNullSafe(F.col("expected")))
+
+
+def load_expectation_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the load's counts and totals with what they must equal."""
+    prepare_session(spark)
+    lines = transaction_lines(spark, root)
+    staging = staging_rows(lines)
+    return load_expectations(lines, staging, build_star(staging))
+
+
+# Column limits of the warehouse: text lengths in characters.
+TEXT_LIMITS = {name: 50 for name in TRANSACTION_FIELDS} | {"payment_method": 30}
+
+
+def staging_bounds(staging: DataFrame) -> DataFrame:
+    """Staging values that would not fit the warehouse columns.
+
+    too_long: text longer than its column.  overflow: a well-formed amount
+    needing more than 16 digits before the point once rounded to cents, or
+    well-formed digits beyond a 32-bit quantity.
+    """
+    amount = F.col("transaction_amount")
+    rounded = amount.try_cast("decimal(38,2)")
+    quantity = F.col("quantity")
+    checks = {
+        "transaction_amount": amount.rlike(PLAIN_DECIMAL_TEXT)
+        & F.coalesce(F.abs(rounded) >= 10**16, F.lit(True)),
+        "quantity": quantity.rlike(UNSIGNED_INT_TEXT) & quantity.try_cast("int").isNull(),
+    }
+    return audit_value_bounds(
+        staging.select(*LINE_KEY, *TRANSACTION_FIELDS), LINE_KEY, TEXT_LIMITS, checks
+    )
+
+
+def staging_value_bounds_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Staging values breaking the warehouse column limits."""
+    return staging_bounds(_staging(spark, root))

@@ -19,6 +19,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # A JSON object repeating a key keeps the last value, as JSON decoders do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
