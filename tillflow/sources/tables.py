@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.operators.partitioning import spread_over_cores
+
 TRANSACTION_FIELDS = [
     "transaction_id",
     "customer_id",
@@ -28,9 +30,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def transaction_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per data line of every landed CSV file, fields as text."""
-    return read_table(spark, root, "pos_transactions").select(
-        *LINE_KEY, *TRANSACTION_FIELDS
-    )
+    lines = read_table(spark, root, "pos_transactions").select(*LINE_KEY, *TRANSACTION_FIELDS)
+    return spread_over_cores(lines)
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +42,10 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_records(spark: SparkSession, root: str) -> DataFrame:
-    """One row per record read from the sale-event stream."""
+    """One row per record read from the sale-event stream, in file order.
+
+    Not repartitioned here: classification numbers records in scan order
+    first, then spreads them."""
     return read_table(spark, root, "txn_events").select(
         "event_seq", "received_at", "payload"
     )
