@@ -25,9 +25,11 @@ PAYMENT_METHODS = ["Credit Card", "Debit Card", "UPI", "Cash"]
 
 def typed_amount(text: Column) -> Column:
     as_double = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(
-        ~F.isnan(as_double) & (F.abs(as_double) < F.lit(float("inf"))), as_double
-    )
+    return finite_or_null(as_double)
+
+
+def finite_or_null(value: Column) -> Column:
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def typed_quantity(text: Column) -> Column:
@@ -36,18 +38,26 @@ def typed_quantity(text: Column) -> Column:
 
 def with_batch_types(lines: DataFrame) -> DataFrame:
     """Add ``amount`` (double), ``amount_exact`` (decimal), ``quantity_value``
-    (int) and ``transaction_date_normalized`` (date) to raw text lines."""
-    amount = typed_amount(F.col("transaction_amount"))
-    return lines.select(
+    (int) and ``transaction_date_normalized`` (date) to raw text lines.
+
+    Parsing happens in two projections so each pattern is matched once per
+    line: a value used several times by the second projection is computed
+    by the first rather than repeated inside conditional branches.
+    """
+    amount_text = F.col("transaction_amount")
+    parsed = lines.select(
         "*",
-        amount.alias("amount"),
-        F.when(amount.isNotNull(), F.col("transaction_amount").try_cast(EXACT_AMOUNT)).alias(
-            "amount_exact"
-        ),
+        F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double")).alias("_amount"),
         typed_quantity(F.col("quantity")).alias("quantity_value"),
-        strict_date_or_datetime(F.col("transaction_date")).alias(
-            "transaction_date_normalized"
-        ),
+        strict_date_or_datetime(F.col("transaction_date")).alias("transaction_date_normalized"),
+    )
+    amount = finite_or_null(F.col("_amount"))
+    return parsed.select(
+        *lines.columns,
+        amount.alias("amount"),
+        F.when(amount.isNotNull(), amount_text.try_cast(EXACT_AMOUNT)).alias("amount_exact"),
+        "quantity_value",
+        "transaction_date_normalized",
     )
 
 

@@ -69,10 +69,14 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
 
     Columns: the clean transaction columns plus ``amount_exact``.
     """
-    survivors = first_per_key(
-        valid_lines(lines), ["transaction_id"], SURVIVOR_ORDER, carry=["amount_exact"]
-    )
-    return survivors.select(
+    return survivors(valid_lines(lines))
+
+
+def survivors(valid: DataFrame) -> DataFrame:
+    """One line per transaction id from typed valid lines: the first by
+    date, amount, customer, region, product, quantity and payment method."""
+    first = first_per_key(valid, ["transaction_id"], SURVIVOR_ORDER, carry=["amount_exact"])
+    return first.select(
         "transaction_id",
         "customer_id",
         "transaction_date_normalized",
