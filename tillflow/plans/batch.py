@@ -257,8 +257,11 @@ def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame
     """
     prepare_session(spark)
     clean = clean_transactions(transaction_lines(spark, root))
+    # The sketch skips empty strings, but an empty customer id is a value
+    # here; a fixed prefix keeps every id non-empty and distinct.
+    sketched_id = F.concat(F.lit("#"), F.col("customer_id"))
     return clean.groupBy("region_id", "transaction_date_normalized").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 12)))
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(sketched_id, 12)))
         .cast("double")
         .alias("customers_estimate")
     )
