@@ -135,3 +135,15 @@ SELECT event_seq, j IS NOT NULL AS parse_ok, transaction_id, customer_id, region
   j_q AS quantity_json, j_a AS amount_json, j_t AS event_time_json
 FROM ev_checked
 """
+
+EVENT_ARRIVAL_LAG_SQL = "WITH " + EVENTS_CTE + r"""
+, lagged AS (
+  SELECT CAST(event_time AS DATE) AS event_date,
+    CAST(floor((epoch_us(received_at) - epoch_us(timezone('UTC', event_time))) / 1000000) AS BIGINT) AS lag_s
+  FROM ev_outcome WHERE rejection_reason IS NULL)
+SELECT event_date, CAST(count(*) AS BIGINT) AS accepted_events,
+  CAST(count(*) FILTER (WHERE lag_s > 3600) AS BIGINT) AS late_over_1h,
+  CAST(count(*) FILTER (WHERE lag_s > 86400) AS BIGINT) AS late_over_1d,
+  max(lag_s) AS max_lag_seconds
+FROM lagged GROUP BY event_date
+"""

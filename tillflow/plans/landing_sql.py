@@ -45,3 +45,22 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS landings,
   max(landed_at) AS last_landed_at
 FROM landed_files GROUP BY file_name HAVING count(*) > 1
 """
+
+SOURCE_SYSTEM_REJECTIONS_SQL = "WITH " + BATCH_TYPED_CTE + r"""
+, per_system AS (
+  SELECT f.source_system,
+    count(*) FILTER (WHERE b.f_id) AS missing_transaction_id,
+    count(*) FILTER (WHERE b.f_customer) AS missing_customer_id,
+    count(*) FILTER (WHERE b.f_date) AS invalid_date,
+    count(*) FILTER (WHERE b.f_amount) AS invalid_amount,
+    count(*) FILTER (WHERE b.f_region) AS missing_region_id,
+    count(*) FILTER (WHERE b.f_product) AS missing_product_id,
+    count(*) FILTER (WHERE b.f_quantity) AS invalid_quantity,
+    count(*) FILTER (WHERE b.f_payment) AS invalid_payment_method
+  FROM landed_files f LEFT JOIN batch_flagged b ON b.file_id = f.file_id
+  GROUP BY f.source_system)
+SELECT source_system, rule, CAST(failed_lines AS BIGINT) AS failed_lines
+FROM per_system UNPIVOT (failed_lines FOR rule IN (
+  missing_transaction_id, missing_customer_id, invalid_date, invalid_amount,
+  missing_region_id, missing_product_id, invalid_quantity, invalid_payment_method))
+"""
