@@ -30,3 +30,15 @@ def test_load_publishes_audited_star_and_reloads_identically(spark, data_dir, sc
     assert all(df.count() == 0 for df in checks.values())
     fact = b["fact_transactions"]
     assert fact.agg(F.max("transaction_key")).first()[0] == fact.count()
+
+
+def test_grouped_keys_restart_in_each_group(spark):
+    from tillflow.operators.keys import grouped_gapless_keys
+
+    rows = [(g, f"{g}{i:03d}") for g in ("a", "b", "c") for i in range(0, 40, 3)]
+    df = spark.createDataFrame(rows, "g string, id string").repartition(7)
+    out = grouped_gapless_keys(df, "g", "id", "k", partitions=5).collect()
+    for g in ("a", "b", "c"):
+        mine = sorted((r["k"], r["id"]) for r in out if r["g"] == g)
+        assert [k for k, _ in mine] == list(range(1, len(mine) + 1))
+        assert [i for _, i in mine] == sorted(i for _, i in mine)

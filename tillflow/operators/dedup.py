@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,17 +20,25 @@ def first_per_key(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row smallest on ``order`` (ascending, binary
     text order), with ``carry`` columns taken from that same row.
 
+    ``where`` restricts the candidates.  It is applied inside the aggregate
+    rather than as a filter: a filter over computed columns is pushed below
+    their projection and would compute every parsed value twice.
+
     Order columns must be non-null for a deterministic choice; ties on the
     whole order are broken by the carry columns.
     """
-    packed = F.min(F.struct(*[F.col(c) for c in [*order, *carry]])).alias("_first")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *carry]]
-    )
+    row = F.struct(*[F.col(c) for c in [*order, *carry]])
+    if where is not None:
+        row = F.when(where, row)
+    grouped = df.groupBy(*keys).agg(F.min(row).alias("_first"))
+    if where is not None:
+        grouped = grouped.filter(F.col("_first").isNotNull())
+    return grouped.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *carry]])
 
 
 def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

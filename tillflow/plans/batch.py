@@ -69,13 +69,16 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
 
     Columns: the clean transaction columns plus ``amount_exact``.
     """
-    return survivors(valid_lines(lines))
+    return survivors(with_batch_types(lines), batch_valid())
 
 
-def survivors(valid: DataFrame) -> DataFrame:
-    """One line per transaction id from typed valid lines: the first by
-    date, amount, customer, region, product, quantity and payment method."""
-    first = first_per_key(valid, ["transaction_id"], SURVIVOR_ORDER, carry=["amount_exact"])
+def survivors(typed: DataFrame, where=None) -> DataFrame:
+    """One line per transaction id from typed lines (those meeting ``where``
+    when given): the first by date, amount, customer, region, product,
+    quantity and payment method."""
+    first = first_per_key(
+        typed, ["transaction_id"], SURVIVOR_ORDER, carry=["amount_exact"], where=where
+    )
     return first.select(
         "transaction_id",
         "customer_id",

@@ -30,7 +30,7 @@ from tillflow.operators.audits import (
 )
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.joins import bounded_broadcast
-from tillflow.operators.keys import gapless_keys
+from tillflow.operators.keys import gapless_keys, grouped_gapless_keys
 from tillflow.session import new_run_dir, prepare_session
 from tillflow.sources.tables import LINE_KEY, TRANSACTION_FIELDS, transaction_lines
 
@@ -99,8 +99,8 @@ def sales_rows(staging: DataFrame) -> DataFrame:
     Equal to the transaction fact joined to its four dimensions, without
     computing surrogate keys; reports read this.
     """
-    typed = with_warehouse_types(staging).filter(F.col("is_valid"))
-    survivors = first_per_key(typed, ["transaction_id"], FACT_ORDER)
+    typed = with_warehouse_types(staging)
+    survivors = first_per_key(typed, ["transaction_id"], FACT_ORDER, where=F.col("is_valid"))
     return survivors.select(
         "transaction_id",
         "full_date",
@@ -141,9 +141,30 @@ def date_dimension(staging: DataFrame) -> DataFrame:
 
 
 def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
+    """All four dimensions.  The three entity dimensions are numbered in one
+    pass: one scan of staging, one distinct, one sort and one checkpoint."""
+    names = list(ENTITY_DIMENSIONS)
+    tagged = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(name).alias("_dim"), F.col(id_col).alias("_id"))
+                for name, (id_col, _) in ENTITY_DIMENSIONS.items()
+            ]
+        )
+    )
+    ids = (
+        staging.select(tagged.alias("_e"))
+        .select("_e._dim", "_e._id")
+        .filter(has_visible_char(F.col("_id")))
+        .distinct()
+    )
+    keyed = grouped_gapless_keys(ids, "_dim", "_id", "_key")
     dims = {"dim_date": date_dimension(staging)}
-    for name, (id_col, key_col) in ENTITY_DIMENSIONS.items():
-        dims[name] = entity_dimension(staging, id_col, key_col)
+    for name in names:
+        id_col, key_col = ENTITY_DIMENSIONS[name]
+        dims[name] = keyed.filter(F.col("_dim") == name).select(
+            F.col("_key").alias(key_col), F.col("_id").alias(id_col)
+        )
     return dims
 
 

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def transaction_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per data line of every landed CSV file, fields as text."""
     lines = read_table(spark, root, "pos_transactions").select(*LINE_KEY, *TRANSACTION_FIELDS)
-    return spread_over_cores(lines)
+    return spread_over_cores(lines, LINE_KEY)
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
