@@ -51,26 +51,19 @@ def is_blank(payload: Column) -> Column:
     return payload.isNull() | ~payload.rlike("[^ ]")
 
 
-def _field_json(obj: Column, name: str) -> Column:
-    """The field's JSON text: numbers exactly as written in the payload
-    (``82.00`` stays ``82.00``), other values re-encoded from the decoded
-    object.  A quoted key cannot appear unescaped inside a JSON string, so
-    the pattern only meets the key itself."""
-    encoded = F.to_json(F.try_variant_get(obj, f"$.{name}", "variant"))
-    written = F.regexp_extract(
-        F.col("payload"), '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
-    )
-    return F.when(
-        encoded.rlike(_NUMBER_JSON) & (written != ""), written
-    ).otherwise(encoded)
-
-
 def _string_value(obj: Column, name: str, as_json: Column) -> Column:
     return F.when(
         as_json.startswith('"'), F.try_variant_get(obj, f"$.{name}", "string")
     )
 
 
+def _written_number(name: str) -> Column:
+    """The number text of a top-level field exactly as the payload writes
+    it (``82.00`` stays ``82.00``).  A quoted key cannot appear unescaped
+    inside a JSON string, so the pattern only meets the key itself."""
+    return F.regexp_extract(F.col("payload"), '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def decode_events(records: DataFrame) -> DataFrame:
     """Decode non-blank records, keeping the records' own columns.
 
@@ -79,43 +72,79 @@ def decode_events(records: DataFrame) -> DataFrame:
     (``<field>_json``); and the typed ``quantity`` (int, numbers truncated
     toward zero), ``amount`` (double), ``amount_exact`` (decimal) and
     ``event_time`` (UTC timestamp; no offset means UTC).
+
+    Each stage is its own projection so that a value used several times by
+    the next stage (the parsed document, a field's JSON text) is computed
+    once per record rather than once per conditional branch.
     """
-    wrapped = F.try_parse_json(
-        F.concat(F.lit("["), F.col("payload"), F.lit("," + _SENTINEL + "]"))
+    kept = records.filter(~is_blank(F.col("payload")))
+    wrapped = kept.select(
+        "*",
+        F.try_parse_json(
+            F.concat(F.lit("["), F.col("payload"), F.lit("," + _SENTINEL + "]"))
+        ).alias("_doc"),
     )
+    doc = F.col("_doc")
     parse_ok = F.coalesce(
         F.col("payload").rlike(r"^\s*\{")
-        & wrapped.isNotNull()
-        & (F.to_json(F.try_variant_get(wrapped, "$[1]", "variant")) == _SENTINEL_JSON)
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        & doc.isNotNull()
+        & (F.to_json(F.try_variant_get(doc, "$[1]", "variant")) == _SENTINEL_JSON)
+        & F.try_variant_get(doc, "$[2]", "variant").isNull(),
         F.lit(False),
     )
-    obj = F.when(parse_ok, F.try_variant_get(wrapped, "$[0]", "variant"))
-    step1 = records.filter(~is_blank(F.col("payload"))).select(
-        "*", parse_ok.alias("parse_ok"), obj.alias("_obj")
+    step1 = wrapped.select(
+        *records.columns, parse_ok.alias("parse_ok"), F.try_variant_get(doc, "$[0]", "variant").alias("_doc0")
+    ).select(
+        *records.columns,
+        "parse_ok",
+        F.when(F.col("parse_ok"), F.col("_doc0")).alias("_obj"),
     )
     o = F.col("_obj")
-    field_json = {name: _field_json(o, name) for name in REQUIRED_EVENT_FIELDS}
-    step2 = step1.select(
+    encoded = step1.select(
         "*",
-        *[field_json[name].alias(f"{name}_json") for name in REQUIRED_EVENT_FIELDS],
+        *[
+            F.to_json(F.try_variant_get(o, f"$.{name}", "variant")).alias(f"_enc_{name}")
+            for name in REQUIRED_EVENT_FIELDS
+        ],
+    )
+    written = encoded.select(
+        "*",
+        *[
+            F.when(F.col(f"_enc_{name}").rlike(_NUMBER_JSON), _written_number(name)).alias(
+                f"_num_{name}"
+            )
+            for name in REQUIRED_EVENT_FIELDS
+        ],
+    )
+    step2 = written.select(
+        *records.columns,
+        "parse_ok",
+        "_obj",
+        *[
+            F.when(F.col(f"_num_{name}") != "", F.col(f"_num_{name}"))
+            .otherwise(F.col(f"_enc_{name}"))
+            .alias(f"{name}_json")
+            for name in REQUIRED_EVENT_FIELDS
+        ],
     )
     j = {name: F.col(f"{name}_json") for name in REQUIRED_EVENT_FIELDS}
-
-    q_str = _string_value(o, "quantity", j["quantity"])
+    strings = step2.select(
+        "*",
+        *[
+            _string_value(o, name, j[name]).alias(f"_str_{name}")
+            for name in ("quantity", "amount", "event_time")
+        ],
+    )
+    q_str, a_str, t_str = (F.col(f"_str_{n}") for n in ("quantity", "amount", "event_time"))
     quantity_long = F.when(
         j["quantity"].rlike(_NUMBER_JSON),
         F.try_variant_get(o, "$.quantity", "decimal(38,6)").try_cast("long"),
     ).when(q_str.rlike(_SIGNED_INT), q_str.try_cast("long"))
-
-    a_str = _string_value(o, "amount", j["amount"])
     amount_text = F.when(j["amount"].rlike(_NUMBER_JSON), j["amount"]).when(
         a_str.rlike(_NUMERIC_TEXT), F.trim(a_str)
     )
-    t_str = _string_value(o, "event_time", j["event_time"])
     event_time = F.when(t_str.rlike(_ISO_INSTANT), t_str.try_cast("timestamp"))
-
-    return step2.select(
+    typed = strings.select(
         *records.columns,
         "parse_ok",
         *[
@@ -124,9 +153,13 @@ def decode_events(records: DataFrame) -> DataFrame:
         ],
         *[j[name].alias(f"{name}_json") for name in REQUIRED_EVENT_FIELDS],
         quantity_long.alias("quantity_long"),
-        amount_text.try_cast(EXACT_AMOUNT).alias("amount_exact"),
-        amount_text.try_cast("double").alias("amount"),
+        amount_text.alias("_amount_text"),
         event_time.alias("event_time"),
+    )
+    return typed.select(
+        *[c for c in typed.columns if c != "_amount_text"],
+        F.col("_amount_text").try_cast(EXACT_AMOUNT).alias("amount_exact"),
+        F.col("_amount_text").try_cast("double").alias("amount"),
     ).withColumn("quantity", F.col("quantity_long").try_cast("int"))
 
 
