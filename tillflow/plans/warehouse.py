@@ -125,10 +125,12 @@ def date_key(d) -> F.Column:
 
 def date_dimension(staging: DataFrame) -> DataFrame:
     """Dates carried by staging rows as plain real dates; gaps stay gaps."""
+    # Distinct first, then drop the null date: a filter below the distinct
+    # would be pushed under the parsing and parse every date twice.
     dates = (
         staging.select(strict_date(F.col("transaction_date")).alias("full_date"))
-        .filter(F.col("full_date").isNotNull())
         .distinct()
+        .filter(F.col("full_date").isNotNull())
     )
     d = F.col("full_date")
     return dates.select(
