@@ -11,6 +11,7 @@ from tillflow.plans.batch import clean_transactions
 from tillflow.plans.warehouse import sales_rows
 from tillflow.sources.tables import TRANSACTION_FIELDS
 
+# A made-up valid till line; each case below changes one field.
 GOOD = ("T1", "C1", "2024-03-17", "10.00", "R1", "P1", "2", "Cash")
 
 
