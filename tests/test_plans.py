@@ -61,3 +61,19 @@ def test_approx_distinct_customers_within_bounds(spark, data_dir):
     assert all(r["customers_estimate"] == r["exact"] for r in rows if r["exact"] <= 100)
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_weekly_sketch_rollup_within_bounds(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    est = batch.region_weekly_distinct_customers(spark, root)
+    clean = batch.clean_transactions(batch.transaction_lines(spark, root))
+    exact = clean.groupBy(
+        "region_id",
+        F.date_trunc("week", "transaction_date_normalized").cast("date").alias("week_start"),
+    ).agg(F.count_distinct("customer_id").alias("exact"))
+    rows = est.join(exact, ["region_id", "week_start"]).collect()
+    assert len(rows) == est.count() == exact.count()
+    errors = [abs(r["customers_estimate"] - r["exact"]) / r["exact"] for r in rows]
+    assert all(r["customers_estimate"] == r["exact"] for r in rows if r["exact"] <= 100)
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

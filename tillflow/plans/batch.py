@@ -252,19 +252,49 @@ def duplicate_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_customer_sketches(clean: DataFrame) -> DataFrame:
+    """Per region and day, a mergeable HLL sketch of customer ids.
+
+    Sketches of days can be stored and unioned into any longer period
+    without rescanning sales.  The sketch skips empty strings, but an empty
+    customer id is a value here; a fixed prefix keeps every id non-empty
+    and distinct.
+    """
+    sketched_id = F.concat(F.lit("#"), F.col("customer_id"))
+    return clean.groupBy("region_id", "transaction_date_normalized").agg(
+        F.hll_sketch_agg(sketched_id, 12).alias("customer_sketch")
+    )
+
+
+def sketch_estimate(sketch: F.Column) -> F.Column:
+    return F.round(F.hll_sketch_estimate(sketch)).cast("double")
+
+
 def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per region and day (HLL sketches).
 
-    The sketch is exact while a group is small and within about 2% beyond;
-    sketches of days could be kept and merged for longer periods.
+    The sketch is exact while a group is small and within about 2% beyond.
     """
     prepare_session(spark)
-    clean = clean_transactions(transaction_lines(spark, root))
-    # The sketch skips empty strings, but an empty customer id is a value
-    # here; a fixed prefix keeps every id non-empty and distinct.
-    sketched_id = F.concat(F.lit("#"), F.col("customer_id"))
-    return clean.groupBy("region_id", "transaction_date_normalized").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(sketched_id, 12)))
-        .cast("double")
-        .alias("customers_estimate")
+    sketches = daily_customer_sketches(clean_transactions(transaction_lines(spark, root)))
+    return sketches.select(
+        "region_id",
+        "transaction_date_normalized",
+        sketch_estimate(F.col("customer_sketch")).alias("customers_estimate"),
     )
+
+
+def weekly_distinct_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Distinct customers per region and week (weeks start on Monday), by
+    merging the daily sketches."""
+    week = F.date_trunc("week", F.col("transaction_date_normalized")).cast("date")
+    return sketches.groupBy("region_id", week.alias("week_start")).agg(
+        sketch_estimate(F.hll_union_agg("customer_sketch")).alias("customers_estimate")
+    )
+
+
+def region_weekly_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per region and week from daily sketches."""
+    prepare_session(spark)
+    sketches = daily_customer_sketches(clean_transactions(transaction_lines(spark, root)))
+    return weekly_distinct_from_sketches(sketches)
