@@ -116,3 +116,11 @@ def test_partitioning_does_not_change_survivors(spark):
     one = sorted(clean_transactions(frame(spark, rows).coalesce(1)).collect())
     many = sorted(clean_transactions(frame(spark, rows).repartition(13)).collect())
     assert one == many
+
+
+def test_run_counts_on_empty_input(spark):
+    from tillflow.plans.batch import run_counts
+
+    empty = frame(spark, []).selectExpr("CAST(1 AS BIGINT) AS file_id", "1 AS line_number", "*").limit(0)
+    row = run_counts(empty).first()
+    assert tuple(row) == (0, 0, 0, 0, 0, 0, 0)

@@ -163,14 +163,15 @@ def run_counts(lines: DataFrame) -> DataFrame:
         F.count_if(~valid).alias("rejected_rows"),
         F.count_if(valid).alias("valid_rows"),
     )
-    clean = clean_transactions(lines)
-    final_rows = clean.agg(F.count(F.lit(1)).alias("final_rows"))
-    summary_rows = summarize_region_days(clean).agg(
-        F.count(F.lit(1)).alias("aggregated_rows")
+    # Every survivor falls in exactly one region-day row, so the summary
+    # gives both counts from a single deduplication.
+    summary_counts = summarize_region_days(clean_transactions(lines)).agg(
+        F.coalesce(F.sum("transaction_count"), F.lit(0)).alias("final_rows"),
+        F.count(F.lit(1)).alias("aggregated_rows"),
     )
     metrics = ["input_rows", "null_rows", "rejected_rows", "valid_rows", "final_rows", "aggregated_rows"]
-    parts = [line_counts, final_rows, summary_rows]
-    # Stack the three one-row aggregates and fold them into a single row.
+    parts = [line_counts, summary_counts]
+    # Stack the one-row aggregates and fold them into a single row.
     stacked = None
     for part in parts:
         filled = part.select(
