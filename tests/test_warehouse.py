@@ -42,3 +42,14 @@ def test_grouped_keys_restart_in_each_group(spark):
         mine = sorted((r["k"], r["id"]) for r in out if r["g"] == g)
         assert [k for k, _ in mine] == list(range(1, len(mine) + 1))
         assert [i for _, i in mine] == sorted(i for _, i in mine)
+
+
+def test_publish_refuses_a_star_failing_its_audits(spark, data_dir, scratch):
+    import pytest
+
+    staging = warehouse.staging_rows(transaction_lines(spark, os.path.join(data_dir, "sf0.001")))
+    star = warehouse.build_star(staging)
+    star["dim_region"] = star["dim_region"].filter(F.col("region_key") != 1)
+    with pytest.raises(ValueError, match="foreign_keys"):
+        warehouse.write_and_publish_star(star, scratch)
+    assert not os.path.exists(os.path.join(scratch, "_published"))

@@ -296,8 +296,14 @@ def write_and_publish_star(star: dict[str, DataFrame], warehouse_root: str) -> s
             df = df.sortWithinPartitions("date_key")
         df.write.mode("overwrite").parquet(f"{load_dir}/{name}")
     written = read_star(spark, load_dir)
-    problems = {k: v.limit(1).count() for k, v in star_audit_checks(written).items()}
-    failed = [k for k, n in problems.items() if n]
+    # All audits in one job: each violation is tagged with its audit's name.
+    tagged = [
+        df.select(F.lit(kind).alias("audit")) for kind, df in star_audit_checks(written).items()
+    ]
+    violations = tagged[0]
+    for part in tagged[1:]:
+        violations = violations.unionByName(part)
+    failed = sorted(r["audit"] for r in violations.distinct().collect())
     if failed:
         raise ValueError(f"star load {load_id} failed audits: {', '.join(failed)}")
     marker = spark.range(1).select(
