@@ -20,7 +20,12 @@ def spread_over_cores(
     row: hashing them spreads rows evenly and deterministically, without the
     local sort a round-robin repartition performs.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without the RDD API (Spark Connect) keep the scan as is.
+        return df
+    if partitions < target:
         return df.repartition(target, *[F.col(k) for k in keys])
     return df
