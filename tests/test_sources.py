@@ -81,3 +81,20 @@ def test_event_lines_file(spark, scratch):
     reasons = sorted((r["rejection_reason"] or "") for r in classified.collect())
     assert reasons == ["", "Duplicate transaction_id", "Malformed JSON"]
     assert read_event_lines(spark, scratch).filter(F.col("payload") == "   ").count() == 1
+
+
+def test_headers_of_files_split_into_many_blocks(spark, scratch):
+    # Made-up till files large enough to be split into several read blocks.
+    body = "".join(f"T{i},C{i},2024-03-17,1.00,R1,P1,1,Cash\n" for i in range(4000))
+    write(scratch, "big1.csv", HEADER + "\n" + body)
+    swapped = HEADER.replace("transaction_amount,region_id", "region_id,transaction_amount")
+    write(scratch, "big2.csv", swapped + "\n" + body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        headers = read_csv_headers(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 4
+        got = {os.path.basename(r["file_path"]): (r["header_line"], r["header_ok"]) for r in headers.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {"big1.csv": (HEADER, True), "big2.csv": (swapped, False)}
