@@ -40,9 +40,9 @@ JOIN firsts f ON f.file_name = h.file_name
 REDELIVERED_FILES_SQL = r"""
 SELECT file_name, CAST(count(*) AS BIGINT) AS landings,
   arg_min(file_id, (landed_at, file_id)) AS first_file_id,
-  min(landed_at) AS first_landed_at,
+  timezone('UTC', min(landed_at)) AS first_landed_at,
   arg_max(file_id, (landed_at, file_id)) AS last_file_id,
-  max(landed_at) AS last_landed_at
+  timezone('UTC', max(landed_at)) AS last_landed_at
 FROM landed_files GROUP BY file_name HAVING count(*) > 1
 """
 
