@@ -130,3 +130,22 @@ def test_event_times_become_utc_instants(spark):
         "B": dt.datetime(2024, 1, 1, 10, 0),
         "C": dt.datetime(2024, 1, 1, 10, 0, 0, 123456),
     }
+
+
+def test_line_parse_keeps_json_text_as_written(spark, data_dir, scratch):
+    import os
+
+    from tillflow.plans.events import event_line_parse
+
+    # A made-up record whose values are written unusually.
+    payload = (
+        '{"transaction_id":"E1","customer_id":"C","region_id":"R",'
+        '"quantity":"\\u0033","amount":82.00,"event_time":"2024-01-01T10:00:00Z"}'
+    )
+    spark.createDataFrame([(1, payload)], "event_seq long, payload string").selectExpr(
+        "event_seq", "current_timestamp() AS received_at", "payload"
+    ).write.parquet(os.path.join(scratch, "txn_events.parquet"))
+    row = event_line_parse(spark, scratch).first()
+    assert row["quantity_json"] == '"\\u0033"'
+    assert row["amount_json"] == "82.00"
+    assert row["event_time_json"] == '"2024-01-01T10:00:00Z"'

@@ -19,16 +19,25 @@ ev_fields AS (
     json_type(j, '$.quantity') AS t_q, CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
          AND regexp_extract(payload, '"quantity"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) <> ''
          THEN regexp_extract(payload, '"quantity"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+         WHEN json_type(j, '$.quantity') = 'VARCHAR'
+         AND regexp_extract(payload, '"quantity"\s*:\s*("(?:[^"\\]|\\.)*")', 1) <> ''
+         THEN regexp_extract(payload, '"quantity"\s*:\s*("(?:[^"\\]|\\.)*")', 1)
          ELSE json_extract(j, '$.quantity')::VARCHAR END AS j_q,
     json_extract_string(j, '$.quantity') AS s_q,
     json_type(j, '$.amount') AS t_a, CASE WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
          AND regexp_extract(payload, '"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) <> ''
          THEN regexp_extract(payload, '"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+         WHEN json_type(j, '$.amount') = 'VARCHAR'
+         AND regexp_extract(payload, '"amount"\s*:\s*("(?:[^"\\]|\\.)*")', 1) <> ''
+         THEN regexp_extract(payload, '"amount"\s*:\s*("(?:[^"\\]|\\.)*")', 1)
          ELSE json_extract(j, '$.amount')::VARCHAR END AS j_a,
     json_extract_string(j, '$.amount') AS s_a,
     json_type(j, '$.event_time') AS t_t, CASE WHEN json_type(j, '$.event_time') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
          AND regexp_extract(payload, '"event_time"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) <> ''
          THEN regexp_extract(payload, '"event_time"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+         WHEN json_type(j, '$.event_time') = 'VARCHAR'
+         AND regexp_extract(payload, '"event_time"\s*:\s*("(?:[^"\\]|\\.)*")', 1) <> ''
+         THEN regexp_extract(payload, '"event_time"\s*:\s*("(?:[^"\\]|\\.)*")', 1)
          ELSE json_extract(j, '$.event_time')::VARCHAR END AS j_t,
     json_extract_string(j, '$.event_time') AS s_t
   FROM ev
