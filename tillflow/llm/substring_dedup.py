@@ -18,6 +18,7 @@ larger for a bucket than the number of shards.
 
 from __future__ import annotations
 
+import math
 from itertools import compress
 
 import ahocorasick
@@ -30,13 +31,11 @@ from tillflow.llm.batches import filled_bytes, quoted
 from tillflow.llm.words import Words, covered_words, split_words
 
 WINDOW, PHRASE = 13, 5
-#: Passages in one automaton, which takes about 3 kB for each.
-AUTOMATON_PASSAGES = 30_000
+#: Passages in one automaton, which takes about 2 kB for each.
+AUTOMATON_PASSAGES = 50_000
 
 _NAMED = "bucket int, shard int, hashes binary, firsts binary, lasts binary"
 _RECURRING = "shard int, hashes binary, firsts binary"
-#: Letters that spell a word's number, a hundred for each digit, and an unknown word.
-_DIGITS, _DIGIT, _UNKNOWN = 3, 100, 999
 
 
 class _Shard:
@@ -121,25 +120,33 @@ def _looked_up(values: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndar
 def _locate(shard: _Shard, begins: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarray:
     """Words covered by passages of earlier documents, found by automata.
 
-    ``begins`` has a place of each passage, ``firsts`` its first document.
+    ``begins`` has a place of each passage, ``firsts`` its first document.  Each
+    word is spelled with two letters of a small alphabet, because an automaton
+    looks through the ways on from a state one by one.
     """
     covered = np.zeros(len(shard.hashes), bool)
     rows = shard.words.rows
+    distinct, number = np.unique(shard.hashes, return_inverse=True)
     for start in range(0, len(begins), AUTOMATON_PASSAGES):
         some, first = begins[start : start + AUTOMATON_PASSAGES], firsts[start : start + AUTOMATON_PASSAGES]
-        known = np.unique(shard.hashes[(some[:, None] + np.arange(window)).ravel()])
-        number = np.minimum(np.searchsorted(known, shard.hashes), len(known) - 1)
-        letters = np.full((len(number), _DIGITS), _UNKNOWN, np.uint32)
-        inside = known[number] == shard.hashes
-        for k in range(_DIGITS):
-            letters[inside, k] = number[inside] // _DIGIT**k % _DIGIT + 1 + k * _DIGIT
-        spelled = letters.tobytes().decode("utf-32-le")
+        code = np.zeros(len(distinct), np.int64)
+        for k in range(window):
+            code[number[some + k]] = 1
+        code = np.cumsum(code) * code
+        base = math.isqrt(int(code.max())) + 1
+        code = code[number]
+        # Of words that no passage has, one stands for all that follow each other.
+        streamed = np.flatnonzero((code > 0) | np.r_[True, code[:-1] > 0])
+        code = code[streamed]
+        letters = np.stack([code // base + 1, code % base + base + 2], 1)
+        letters[code == 0] = 2 * base + 3
+        spelled = letters.astype("<u4").tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for k, begin in enumerate(some.tolist()):
-            automaton.add_word(spelled[begin * _DIGITS : (begin + window) * _DIGITS], k)
+        for k, place in enumerate(np.searchsorted(streamed, some).tolist()):
+            automaton.add_word(spelled[place * 2 : (place + window) * 2], k)
         automaton.make_automaton()
         found = np.array(list(automaton.iter(spelled)), np.int64).reshape(-1, 2)
-        last = found[:, 0] // _DIGITS
+        last = streamed[found[:, 0] // 2]
         begin = last - window + 1
         earlier = (rows[begin] == rows[last]) & (first[found[:, 1]] < shard.ids[rows[last]])
         covered |= covered_words(begin[earlier], window, len(covered))

@@ -100,7 +100,6 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
 
 def covered_words(begins: np.ndarray, size: int, n_words: int) -> np.ndarray:
     """Which words lie in a window of ``size`` words that starts at one of ``begins``."""
-    change = np.zeros(n_words + 1, np.int64)
-    np.add.at(change, begins, 1)
-    np.add.at(change, np.minimum(begins + size, n_words), -1)
-    return np.cumsum(change[:-1]) > 0
+    opened = np.bincount(begins, minlength=n_words + 1)
+    closed = np.bincount(np.minimum(begins + size, n_words), minlength=n_words + 1)
+    return np.cumsum(opened - closed)[:-1] > 0
