@@ -11,6 +11,7 @@ whole and any store can hold them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -22,14 +23,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.batches import filled_bytes, quoted, slices
+from tillflow.llm.bpe import byte_letters
 from tillflow.llm.vocabulary import WordCache, space_separated, tokenizer_file
 from tillflow.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 #: Rounds of replacement, most new rules in one, and how often a pair must occur.
-ROUNDS, ROUND_RULES, LEAST_PAIRS = 8, 4096, 24
+ROUNDS, ROUND_RULES, LEAST_PAIRS = 5, 4096, 24
 #: New symbols start here, above any token id.
 FIRST_RULE = 1 << 24
 
@@ -38,10 +40,17 @@ _BLOCK = (
     "rules binary, lengths binary, symbols binary"
 )
 _SLOTS = 20
+#: Latin letters that have one lower-case form, and ASCII marks after them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class LibraryEncoder:
-    """The tokenizers library, asked once for each word that recurs."""
+    """The tokenizers library, asked once for each word that recurs.
+
+    No token reaches over white space, or from letters into the marks after
+    them, so what stands between white space is encoded by itself, and plain
+    words apart from their case and from a mark that follows.
+    """
 
     def __init__(self, vocabulary: str):
         self.vocabulary = vocabulary
@@ -50,19 +59,43 @@ class LibraryEncoder:
         return {"vocabulary": self.vocabulary}
 
     @cached_property
-    def _words(self) -> WordCache:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _words(self) -> WordCache:
+        return WordCache(self._encoded_words)
 
-        def encode(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in found]
+    @cached_property
+    def _plain(self) -> WordCache:
+        return WordCache(self._encoded_plain)
 
-        return WordCache(encode)
+    @cached_property
+    def _others(self) -> WordCache:
+        return WordCache(self._encoded_others)
+
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        split = [_PLAIN_WORD.fullmatch(w) for w in words]
+        plain = [m[1].lower() if m else "" for m in split]
+        others = [m[2] if m else w for m, w in zip(split, words, strict=True)]
+        known, rest = self._plain.look_up([plain]), self._others.look_up([others])
+        return [known[a] + rest[b] for a, b in zip(plain, others, strict=True)]
+
+    def _encoded_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case words of letters: they need no splitting, only the model."""
+        tokenize, letters = self._tokenizer.model.tokenize, byte_letters()
+        spelled = (w if w.isascii() else "".join(letters[b] for b in w.encode()) for w in words)
+        return [np.array([t.id for t in tokenize(w)], "<u4").tobytes() for w in spelled]
+
+    def _encoded_others(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian 32-bit numbers; no token reaches over white space."""
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
         words = [space_separated(x) for x in texts]
         known = self._words.look_up(words)
         return [b"".join(map(known.__getitem__, x)) for x in words]
@@ -79,6 +112,7 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             break
         left, right = symbols[:-1], symbols[1:]
         slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - _SLOTS)
+        slots = slots.astype(np.int64)
         counts = np.bincount(slots, minlength=1 << _SLOTS)
         frequent = np.flatnonzero(counts >= LEAST_PAIRS)
         if len(frequent) > ROUND_RULES:
