@@ -74,8 +74,8 @@ class PairEncoder:
     def _words(self) -> WordCache:
         return WordCache(self._encoded_words)
 
-    def _merged(self, pieces: list[str]) -> list[list[int]]:
-        """Token ids of each piece, by merging all pieces at once."""
+    def _merged(self, pieces: list[str]) -> list[bytes]:
+        """Encoded ids of each piece, by merging all pieces at once."""
         inner, final, merges = (self._tables[k] for k in ("inner", "final", "merges"))
         symbols, begins = [-1], []
         for piece in pieces:
@@ -110,7 +110,7 @@ class PairEncoder:
             while symbols[k] >= 0:
                 ids.append(symbols[k])
                 k = after[k]
-            out.append(ids)
+            out.append(np.array(ids, "<u4").tobytes())
         return out
 
     def _encoded_words(self, words: list[str]) -> list[bytes]:
@@ -129,9 +129,8 @@ class PairEncoder:
                     pieces += _PIECES.findall(lower)
             parts.append(pieces)
         known = self._pieces.look_up([[p for p in x if p not in special] for x in parts])
-        return [
-            np.array([i for p in x for i in ([special[p]] if p in special else known[p])], "<u4").tobytes() for x in parts
-        ]
+        ids = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
+        return [b"".join([ids[p] if p in ids else known[p] for p in x]) for x in parts]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit numbers."""
