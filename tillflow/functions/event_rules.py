@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.batch_rules import finite_or_null
 from tillflow.functions.text import EXACT_AMOUNT
 
 REQUIRED_EVENT_FIELDS = [
@@ -57,11 +58,14 @@ def _string_value(obj: Column, name: str, as_json: Column) -> Column:
     )
 
 
-def _written_number(name: str) -> Column:
+def _written_number(name: str, value: Column) -> Column:
     """The number text of a top-level field exactly as the payload writes
-    it (``82.00`` stays ``82.00``).  A quoted key cannot appear unescaped
-    inside a JSON string, so the pattern only meets the key itself."""
-    return F.regexp_extract(F.col("payload"), '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    it (``82.00`` stays ``82.00``).  A nested or repeated key can match too,
+    so of all matches the last one with the parsed ``value`` counts."""
+    pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    matches = F.regexp_extract_all(F.col("payload"), F.lit(pattern), F.lit(1))
+    number = value.try_cast("double")
+    return F.try_element_at(F.filter(matches, lambda text: text.try_cast("double") == number), F.lit(-1))
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     written = encoded.select(
         "*",
         *[
-            F.when(F.col(f"_enc_{name}").rlike(_NUMBER_JSON), _written_number(name)).alias(
+            F.when(F.col(f"_enc_{name}").rlike(_NUMBER_JSON), _written_number(name, F.col(f"_enc_{name}"))).alias(
                 f"_num_{name}"
             )
             for name in REQUIRED_EVENT_FIELDS
@@ -121,9 +125,7 @@ def decode_events(records: DataFrame) -> DataFrame:
         "parse_ok",
         "_obj",
         *[
-            F.when(F.col(f"_num_{name}") != "", F.col(f"_num_{name}"))
-            .otherwise(F.col(f"_enc_{name}"))
-            .alias(f"{name}_json")
+            F.coalesce(f"_num_{name}", f"_enc_{name}").alias(f"{name}_json")
             for name in REQUIRED_EVENT_FIELDS
         ],
     )
@@ -136,10 +138,9 @@ def decode_events(records: DataFrame) -> DataFrame:
         ],
     )
     q_str, a_str, t_str = (F.col(f"_str_{n}") for n in ("quantity", "amount", "event_time"))
-    quantity_long = F.when(
-        j["quantity"].rlike(_NUMBER_JSON),
-        F.try_variant_get(o, "$.quantity", "decimal(38,6)").try_cast("long"),
-    ).when(q_str.rlike(_SIGNED_INT), q_str.try_cast("long"))
+    quantity_number = F.when(
+        j["quantity"].rlike(_NUMBER_JSON), j["quantity"].try_cast("double")
+    ).when(q_str.rlike(_SIGNED_INT), q_str.try_cast("double"))
     amount_text = F.when(j["amount"].rlike(_NUMBER_JSON), j["amount"]).when(
         a_str.rlike(_NUMERIC_TEXT), F.trim(a_str)
     )
@@ -152,15 +153,15 @@ def decode_events(records: DataFrame) -> DataFrame:
             for name in ("transaction_id", "customer_id", "region_id")
         ],
         *[j[name].alias(f"{name}_json") for name in REQUIRED_EVENT_FIELDS],
-        quantity_long.alias("quantity_long"),
+        quantity_number.alias("quantity_number"),
         amount_text.alias("_amount_text"),
         event_time.alias("event_time"),
     )
     return typed.select(
         *[c for c in typed.columns if c != "_amount_text"],
         F.col("_amount_text").try_cast(EXACT_AMOUNT).alias("amount_exact"),
-        F.col("_amount_text").try_cast("double").alias("amount"),
-    ).withColumn("quantity", F.col("quantity_long").try_cast("int"))
+        finite_or_null(F.col("_amount_text").try_cast("double")).alias("amount"),
+    ).withColumn("quantity", F.col("quantity_number").try_cast("int"))
 
 
 def _missing(name: str) -> Column:
@@ -180,10 +181,11 @@ def validation_reason() -> Column:
             F.size(missing_names) > 0,
             F.concat(F.lit(MISSING_PREFIX), F.concat_ws(", ", missing_names)),
         )
+        .when(F.col("quantity_number").isNull(), F.lit(INVALID_VALUE))
+        .when(F.col("quantity_number") < 1, F.lit(NON_POSITIVE_QUANTITY))
         .when(F.col("quantity").isNull(), F.lit(INVALID_VALUE))
-        .when(F.col("quantity") <= 0, F.lit(NON_POSITIVE_QUANTITY))
-        .when(F.col("amount_exact").isNull(), F.lit(INVALID_VALUE))
-        .when(F.col("amount_exact") < 0, F.lit(NEGATIVE_AMOUNT))
+        .when(F.col("amount").isNull(), F.lit(INVALID_VALUE))
+        .when(F.col("amount") < 0, F.lit(NEGATIVE_AMOUNT))
         .when(F.col("event_time").isNull(), F.lit(INVALID_VALUE))
     )
 

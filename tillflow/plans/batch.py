@@ -103,12 +103,15 @@ def summarize_region_days(clean: DataFrame) -> DataFrame:
     """Sales per region and day over deduplicated transactions.
 
     Ids are unique after deduplication, so counting rows counts distinct
-    ids without a distinct aggregate.
+    ids without a distinct aggregate.  Amounts too large for the exact sum are
+    added as doubles.
     """
+    exact = F.round(F.coalesce(F.sum("amount_exact"), F.lit(0)), 2).cast("double")
+    larger = F.sum(F.when(F.col("amount_exact").isNull(), F.col("transaction_amount")))
     summary = clean.groupBy("region_id", "transaction_date_normalized").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.round(F.sum("amount_exact"), 2).cast("double").alias("total_sales"),
+        (exact + F.coalesce(larger, F.lit(0.0))).alias("total_sales"),
     )
     return with_calendar(summary).select(*SUMMARY_COLUMNS)
 

@@ -58,15 +58,16 @@ def monthly_totals(sales: DataFrame, *by: str) -> DataFrame:
 def growth_percentage(current: F.Column, previous: F.Column) -> F.Column:
     """(current - previous) * 100 / previous, rounded half away from zero.
 
-    Operands are narrowed to decimal(20,2) so the quotient keeps 15
-    fraction digits before the single rounding to cents.
+    Totals below 10^18 are divided as decimal(20,2), so that the quotient
+    keeps 15 fraction digits before the single rounding to cents; larger ones
+    as decimal(28,2).
     """
-    cur = current.cast("decimal(20,2)")
-    prev = previous.cast("decimal(20,2)")
-    return F.when(
-        prev.isNotNull() & (prev != 0),
-        F.round((cur - prev) * 100 / prev, 2),
-    ).cast(GROWTH)
+
+    def divided(kind: str) -> F.Column:
+        cur, prev = current.try_cast(kind), previous.try_cast(kind)
+        return F.when(prev != 0, F.round((cur - prev) * 100 / prev, 2).cast(GROWTH))
+
+    return F.coalesce(divided("decimal(20,2)"), divided("decimal(28,2)"))
 
 
 def month_over_month(monthly: DataFrame, *by: str) -> DataFrame:
@@ -113,7 +114,7 @@ def known_customers(staging: DataFrame) -> DataFrame:
 
 
 def inactive_customer_ids(staging: DataFrame, sales: DataFrame, as_of: dt.date, days: int) -> DataFrame:
-    recent = trailing_days(sales, as_of, days).select("customer_id")
+    recent = trailing_days(sales, as_of, days).select("customer_id").distinct()
     return known_customers(staging).join(recent, "customer_id", "left_anti").orderBy("customer_id")
 
 
