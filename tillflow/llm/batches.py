@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillflow.session import work_root
 
 SLICE_BYTES = 2 << 20
+#: Rows that Spark hands to Python at once; its default suits short rows, not texts.
+BATCH_ROWS = 1000
 
 
 def quoted(name: str) -> Column:
@@ -76,6 +78,7 @@ def append_columns(
                 arrays = [pa.array(x, kind) for x, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*others, *arrays], schema.names)
 
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     source = df.select(*(quoted(f.name) for f in kept), quoted(text).cast("binary").alias(hidden))
     return source.mapInArrow(run, schema)
 
