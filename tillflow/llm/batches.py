@@ -77,6 +77,8 @@ def append_columns(
                 others = batch.slice(row, end - row).columns[:-1]
                 arrays = [pa.array(x, kind) for x, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*others, *arrays], schema.names)
+        # Spark keeps the process for later tasks, which should not inherit free memory.
+        pa.default_memory_pool().release_unused()
 
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     source = df.select(*(quoted(f.name) for f in kept), quoted(text).cast("binary").alias(hidden))

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterable
 
 #: Entries kept per process, about 150 bytes each.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 # Unicode white space; str.split() also splits at four control characters.
 _CONTROLS = re.compile("[\x1c-\x1f]")
