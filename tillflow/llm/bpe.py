@@ -13,7 +13,7 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -27,6 +27,8 @@ from tillflow.llm.vocabulary import WordCache, space_separated, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
+#: Pieces merged together; their index takes about 200 bytes a letter.
+MERGED_PIECES = 5_000
 
 #: How the vocabulary's text is split: endings, letters, single digits, the rest.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
@@ -74,7 +76,11 @@ class PairEncoder:
     def _words(self) -> WordCache:
         return WordCache(self._encoded_words)
 
-    def _merged(self, pieces: list[str]) -> list[bytes]:
+    def _merged(self, pieces: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(pieces), MERGED_PIECES):
+            yield from self._merged_together(pieces[k : k + MERGED_PIECES])
+
+    def _merged_together(self, pieces: list[str]) -> list[bytes]:
         """Encoded ids of each piece, by merging all pieces at once."""
         inner, final, merges = (self._tables[k] for k in ("inner", "final", "merges"))
         symbols, begins = [-1], []
@@ -118,6 +124,9 @@ class PairEncoder:
         special, split = self._tables["special"], self._tables["split"]
         parts = []
         for word in words:
+            if word.isascii() and word.isalpha():
+                parts.append([word.lower()])
+                continue
             texts = split.split(word) if split and "<" in word else [word]
             pieces = []
             for text in texts:

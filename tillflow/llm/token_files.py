@@ -119,14 +119,14 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             frequent = frequent[np.argpartition(counts[frequent], -ROUND_RULES)[-ROUND_RULES:]]
         if not len(frequent):
             break
-        example = np.zeros(1 << _SLOTS, np.int64)
-        example[slots] = np.arange(len(slots))
-        pairs = np.stack([left[example[frequent]], right[example[frequent]]], 1)
         rule = np.full(1 << _SLOTS, -1, np.int32)
         rule[frequent] = np.arange(len(frequent))
         rule = rule[slots]
         places = np.flatnonzero((rule >= 0) & ~last[:-1])
         rule = rule[places]
+        example = np.zeros(len(frequent), np.int64)
+        example[rule] = places
+        pairs = np.stack([left[example], right[example]], 1)
         same = (left[places] == pairs[rule, 0]) & (right[places] == pairs[rule, 1])
         places, rule = places[same], rule[same]
         # Of overlapping pairs every second one is replaced, from the left.

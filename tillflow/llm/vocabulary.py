@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterable
 
 #: Entries kept per process, about 150 bytes each.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 
 # Unicode white space; str.split() also splits at four control characters.
 _CONTROLS = re.compile("[\x1c-\x1f]")
@@ -36,7 +36,8 @@ class WordCache:
         """A mapping that has every word of ``texts``."""
         wanted = set().union(*texts)
         if len(self.known) > self.limit:
-            self.known = {}
+            # What this batch has is the likeliest to come again.
+            self.known = {w: self.known[w] for w in wanted if w in self.known}
         new = list(wanted.difference(self.known))
         self.known.update(zip(new, self.make(new), strict=True))
         return self.known
