@@ -114,8 +114,14 @@ def known_customers(staging: DataFrame) -> DataFrame:
 
 
 def inactive_customer_ids(staging: DataFrame, sales: DataFrame, as_of: dt.date, days: int) -> DataFrame:
-    recent = trailing_days(sales, as_of, days).select("customer_id").distinct()
-    return known_customers(staging).join(recent, "customer_id", "left_anti").orderBy("customer_id")
+    # One aggregate instead of an anti join, whose right side would bring every
+    # recent sale of the walk-in account to one task.
+    known = staging.select("customer_id", F.lit(False).alias("recent")).filter(
+        has_visible_char(F.col("customer_id"))
+    )
+    recent = trailing_days(sales, as_of, days).select("customer_id", F.lit(True).alias("recent"))
+    bought = known.unionByName(recent).groupBy("customer_id").agg(F.bool_or("recent").alias("recent"))
+    return bought.filter(~F.col("recent")).select("customer_id").orderBy("customer_id")
 
 
 # ---------------------------------------------------------------- queries

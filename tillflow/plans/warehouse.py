@@ -171,14 +171,15 @@ def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
 
 
 def fact_transactions_table(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Look up the four dimension keys and number facts by transaction id.
+    """Find the four dimension keys and number facts by transaction id.
 
-    Date and region dimensions are small and broadcast after a size check;
+    A date's key follows from the date itself.  The region dimension is small
+    and broadcast after a size check;
     customer and product joins are left to adaptive execution, which splits
     the partition of a dominant customer (the walk-in account) if skewed.
     """
     looked_up = (
-        sales.join(bounded_broadcast(dims["dim_date"].select("full_date", "date_key")), "full_date")
+        sales.withColumn("date_key", date_key(F.col("full_date")))
         .join(bounded_broadcast(dims["dim_region"]), "region_id")
         .join(dims["dim_customer"], "customer_id")
         .join(dims["dim_product"], "product_id")
