@@ -15,6 +15,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import append_columns
-from tillflow.llm.vocabulary import WordCache, space_separated, tokenizer_file
+from tillflow.llm.vocabulary import WordCache, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -68,10 +69,6 @@ class PairEncoder:
             "tokens": {i: t for t, i in (ids | special).items()},
         }
 
-    @cached_property
-    def _pieces(self) -> WordCache:
-        return WordCache(self._merged)
-
     @cached_property
     def _words(self) -> WordCache:
         return WordCache(self._encoded_words)
@@ -137,15 +134,14 @@ class PairEncoder:
                     lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
                     pieces += _PIECES.findall(lower)
             parts.append(pieces)
-        known = self._pieces.look_up([[p for p in x if p not in special] for x in parts])
-        ids = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
-        return [b"".join([ids[p] if p in ids else known[p] for p in x]) for x in parts]
+        new = list(set(chain.from_iterable(parts)).difference(special))
+        known = dict(zip(new, self._merged(new), strict=True))
+        known |= {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
+        return [b"".join([known[p] for p in x]) for x in parts]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit numbers."""
-        words = [space_separated(x) for x in texts]
-        known = self._words.look_up(words)
-        return [b"".join(map(known.__getitem__, x)) for x in words]
+        return self._words.encode(texts)
 
     def decode(self, ids: bytes) -> str:
         """The tokens of encoded ids, special ones included, joined by one space."""

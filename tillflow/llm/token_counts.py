@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm.batches import append_columns
 from tillflow.llm.bpe import byte_letters
-from tillflow.llm.vocabulary import WordCache, tokenizer_file
+from tillflow.llm.vocabulary import CACHED_WORDS, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -84,9 +84,16 @@ class MatchAutomaton:
         return count if state == 0 else 1
 
     @cached_property
-    def words(self) -> WordCache:
-        """Counts of words that follow a space."""
-        return WordCache(lambda words: [self.count(b" " + w) for w in words])
+    def _known(self) -> dict[bytes, int]:
+        return {}
+
+    def count_words(self, texts: list[list[bytes]]) -> list[int]:
+        """Tokens of texts in words that follow a space; recurring words are counted once."""
+        known, wanted = self._known, set().union(*texts)
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        known.update((w, self.count(b" " + w)) for w in wanted.difference(known))
+        return [sum(map(known.__getitem__, x)) for x in texts]
 
 
 def vocabulary_tokens(vocabulary: str) -> list[bytes]:
@@ -111,8 +118,7 @@ def count_tokens(
 
     def run(texts: pa.Array) -> list:
         words = [x.as_py().split() for x in texts]
-        known = automaton.value.words.look_up(words)
-        return [list(map(len, words)), [sum(map(known.__getitem__, x)) for x in words]]
+        return [list(map(len, words)), automaton.value.count_words(words)]
 
     return append_columns(docs, text, "n_words long, n_tokens long", run, keep)
 

@@ -12,8 +12,10 @@ whole and any store can hold them.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 
 from tillflow.llm.batches import filled_bytes, quoted, slices
 from tillflow.llm.bpe import byte_letters
-from tillflow.llm.vocabulary import WordCache, space_separated, tokenizer_file
+from tillflow.llm.vocabulary import WordCache, tokenizer_file
 from tillflow.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -40,17 +42,11 @@ _BLOCK = (
     "rules binary, lengths binary, symbols binary"
 )
 _SLOTS = 20
-#: Latin letters that have one lower-case form, and ASCII marks after them.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 class LibraryEncoder:
-    """The tokenizers library, asked once for each word that recurs.
-
-    No token reaches over white space, or from letters into the marks after
-    them, so what stands between white space is encoded by itself, and plain
-    words apart from their case and from a mark that follows.
-    """
+    """The tokenizers library, asked once for each word that recurs."""
 
     def __init__(self, vocabulary: str):
         self.vocabulary = vocabulary
@@ -69,36 +65,27 @@ class LibraryEncoder:
     def _words(self) -> WordCache:
         return WordCache(self._encoded_words)
 
-    @cached_property
-    def _plain(self) -> WordCache:
-        return WordCache(self._encoded_plain)
-
-    @cached_property
-    def _others(self) -> WordCache:
-        return WordCache(self._encoded_others)
-
-    def _encoded_words(self, words: list[str]) -> list[bytes]:
-        split = [_PLAIN_WORD.fullmatch(w) for w in words]
-        plain = [m[1].lower() if m else "" for m in split]
-        others = [m[2] if m else w for m, w in zip(split, words, strict=True)]
-        known, rest = self._plain.look_up([plain]), self._others.look_up([others])
-        return [known[a] + rest[b] for a, b in zip(plain, others, strict=True)]
-
-    def _encoded_plain(self, words: list[str]) -> list[bytes]:
-        """Ids of lower-case words of letters: they need no splitting, only the model."""
-        tokenize, letters = self._tokenizer.model.tokenize, byte_letters()
-        spelled = (w if w.isascii() else "".join(letters[b] for b in w.encode()) for w in words)
-        return [np.array([t.id for t in tokenize(w)], "<u4").tobytes() for w in spelled]
-
-    def _encoded_others(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encoded_words(self, words: list[str]) -> Iterator[bytes]:
+        """Lower-case words of Latin letters need no splitting, only the library's model."""
+        plain = [_PLAIN_WORD.fullmatch(w) is not None for w in words]
+        others = [w for w, p in zip(words, plain, strict=True) if not p]
+        found = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize, letters = self._tokenizer.model.tokenize, dict(enumerate(byte_letters()))
+        every, ends = array("I"), [0]
+        for word, is_plain in zip(words, plain, strict=True):
+            if is_plain:
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(letters)
+                every.extend([t.id for t in tokenize(word)])
+            else:
+                every.extend(next(found).ids)
+            ends.append(4 * len(every))
+        encoded = np.array(every, "<u4").tobytes()
+        return (encoded[a:b] for a, b in pairwise(ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [space_separated(x) for x in texts]
-        known = self._words.look_up(words)
-        return [b"".join(map(known.__getitem__, x)) for x in words]
+        return self._words.encode(texts)
 
 
 def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
