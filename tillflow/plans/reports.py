@@ -10,14 +10,22 @@ star.  Amounts are ``decimal(18,2)``, so sums are exact.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import has_visible_char
 from tillflow.plans import batch
-from tillflow.plans.warehouse import sales_rows, staging_rows
-from tillflow.session import prepare_session
+from tillflow.plans.warehouse import (
+    build_star,
+    read_star,
+    sales_rows,
+    staging_rows,
+    star_join,
+    write_and_publish_star,
+)
+from tillflow.session import new_run_dir, prepare_session
 from tillflow.sources.tables import transaction_lines
 
 TOTAL = "decimal(28,2)"
@@ -124,6 +132,61 @@ def inactive_customer_ids(staging: DataFrame, sales: DataFrame, as_of: dt.date,
     return bought.filter(~F.col("recent")).select("customer_id").orderBy("customer_id")
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month who buy in it and in later months.
+
+    Sales are summed per customer and month first, so a customer with very many
+    sales brings one row per month to the windows.
+    """
+    month = F.col("month")
+    monthly = sales.groupBy("customer_id", F.trunc("full_date", "month").alias("month")).agg(
+        F.sum("transaction_amount").alias("amount")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = monthly.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("amount").cast(TOTAL).alias("total_sales")
+    )
+    # Every customer of a cohort buys in its first month, which has the most.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    cohort = F.col("cohort_month")
+    since = (F.year(month) - F.year(cohort)) * 12 + F.month(month) - F.month(cohort)
+    hundredths = F.expr("(active_customers * 20000 + cohort_customers) div (2 * cohort_customers)")
+    return cohorts.withColumn("cohort_customers", size).select(
+        "cohort_month",
+        since.cast("int").alias("months_since"),
+        "cohort_customers",
+        "active_customers",
+        (hundredths.cast("decimal(7,0)") / 100).cast("decimal(5,2)").alias("retention_percentage"),
+        "total_sales",
+    )
+
+
+def reports_of_star(star: dict[str, DataFrame], as_of: dt.date = AS_OF) -> DataFrame:
+    """Rows of the five standard reports, from the tables of a published star alone."""
+    sales = star_join(star["fact_transactions"], star)
+    month = F.format_string("%04d-%02d", "year", "month")
+    reports = {
+        "top_customers": (top_customers_report(sales), F.col("customer_id")),
+        "region_sales_last_30_days": (region_sales_since(sales, as_of, 30), F.col("region_id")),
+        "mom_sales_growth": (month_over_month(monthly_totals(sales)), month),
+        "inactive_customers": (
+            inactive_customer_ids(star["dim_customer"], sales, as_of, 90),
+            F.col("customer_id"),
+        ),
+        "duplicate_transactions": (duplicate_ids(star["fact_transactions"]), F.col("transaction_id")),
+    }
+    values = {"total_sales": TOTAL, "previous_month_sales": TOTAL, "mom_growth_percentage": GROWTH}
+    parts = [
+        rows.select(
+            F.lit(name).alias("report"),
+            subject.alias("subject"),
+            *((F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in values.items()),
+        )
+        for name, (rows, subject) in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -264,3 +327,15 @@ def batch_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "warehouse_sales",
         matches.alias("matches"),
     )
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again, and for how much."""
+    return cohort_retention(_sales(spark, root))
+
+
+def published_warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the warehouse, then answer the standard reports from its tables."""
+    prepare_session(spark)
+    star = build_star(staging_rows(transaction_lines(spark, root)))
+    return reports_of_star(read_star(spark, write_and_publish_star(star, new_run_dir(spark, "warehouse"))))

@@ -126,3 +126,28 @@ SELECT coalesce(b.region_id, w.region_id) AS region_id,
   coalesce(b.batch_count = w.warehouse_count AND b.batch_sales = w.warehouse_sales, false) AS matches
 FROM b FULL OUTER JOIN w ON b.region_id = w.region_id AND b.sales_date = w.sales_date
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = "WITH " + WAREHOUSE_CTE + r"""
+, firsts AS (SELECT customer_id, date_trunc('month', min(full_date)) AS cohort FROM wh_sales GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month,
+  CAST(date_diff('month', cohort, date_trunc('month', full_date)) AS INTEGER) AS months_since,
+  any_value(n) AS cohort_customers, count(DISTINCT customer_id) AS active_customers,
+  CAST(round(count(DISTINCT customer_id) * 100.0 / any_value(n), 2) AS DECIMAL(5,2)) AS retention_percentage,
+  CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS total_sales
+FROM wh_sales JOIN firsts USING (customer_id) JOIN sizes USING (cohort)
+GROUP BY cohort, date_trunc('month', full_date), months_since
+"""
+
+PUBLISHED_WAREHOUSE_REPORTS_SQL = f"""
+SELECT 'top_customers' AS report, customer_id AS subject, total_sales,
+  CAST(NULL AS DECIMAL(28,2)) AS previous_month_sales, CAST(NULL AS DECIMAL(38,2)) AS mom_growth_percentage
+FROM ({TOP_CUSTOMERS_SQL})
+UNION ALL SELECT 'region_sales_last_30_days', region_id, total_sales, NULL, NULL
+FROM ({REGION_SALES_LAST_30_DAYS_SQL})
+UNION ALL SELECT 'mom_sales_growth', printf('%04d-%02d', year, month), total_sales,
+  previous_month_sales, mom_growth_percentage
+FROM ({MOM_SALES_GROWTH_SQL})
+UNION ALL SELECT 'inactive_customers', customer_id, NULL, NULL, NULL
+FROM ({INACTIVE_CUSTOMERS_SQL})
+"""

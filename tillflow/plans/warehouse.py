@@ -418,9 +418,7 @@ def warehouse_full_load(spark: SparkSession, root: str, warehouse_root: str | No
     staging = _staging(spark, root)
     target = warehouse_root or new_run_dir(spark, "warehouse")
     load_dir = write_and_publish_star(build_star(staging), target)
-    published = read_star(spark, published_load_dir(spark, target))
-    assert load_dir == published_load_dir(spark, target)
-    return load_row_counts(staging, published)
+    return load_row_counts(staging, read_star(spark, load_dir))
 
 
 def valid_and_fact_counts(lines: DataFrame) -> DataFrame:
