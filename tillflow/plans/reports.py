@@ -10,6 +10,7 @@ star.  Amounts are ``decimal(18,2)``, so sums are exact.
 from __future__ import annotations
 
 import datetime as dt
+import string
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ from tillflow.sources.tables import transaction_lines
 
 TOTAL = "decimal(28,2)"
 GROWTH = "decimal(38,2)"
+OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 # Cutoff and windows the standard reports use.
 AS_OF = dt.date(2025, 12, 31)
@@ -161,6 +163,29 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def id_variants(staging: DataFrame, sales: DataFrame) -> DataFrame:
+    """Ids of one dimension that differ only in case or outer white space.
+
+    Counts and sums are taken per exact id first, so only distinct ids meet
+    by their common form.
+    """
+
+    def per_dimension(rows: DataFrame, count: int, amount: F.Column) -> DataFrame:
+        names = ("customer", "product", "region")
+        ids = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(f"{d}_id").alias("source_id")) for d in names))
+        return rows.select(F.inline(ids), F.lit(count).alias("n"), amount.cast("decimal(18,2)").alias("amount"))
+
+    seen = per_dimension(staging, 0, F.lit(0)).unionByName(per_dimension(sales, 1, F.col("transaction_amount")))
+    ids = seen.filter(has_visible_char(F.col("source_id"))).groupBy("dimension", "source_id").agg(
+        F.sum("n").alias("transaction_count"), _money_sum("amount").alias("total_sales")
+    )
+    trimmed = F.regexp_replace("source_id", OUTER_WHITE_SPACE, "")
+    common = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    alike = F.count(F.lit(1)).over(Window.partitionBy("dimension", "common_id"))
+    found = ids.withColumn("common_id", common).withColumn("alike", alike).filter("alike > 1")
+    return found.select("dimension", "source_id", "common_id", "transaction_count", "total_sales")
+
+
 def reports_of_star(star: dict[str, DataFrame], as_of: dt.date = AS_OF) -> DataFrame:
     """Rows of the five standard reports, from the tables of a published star alone."""
     sales = star_join(star["fact_transactions"], star)
@@ -339,3 +364,10 @@ def published_warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     star = build_star(staging_rows(transaction_lines(spark, root)))
     return reports_of_star(read_star(spark, write_and_publish_star(star, new_run_dir(spark, "warehouse"))))
+
+
+def dimension_id_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, products and regions that reports split because their ids are spelled differently."""
+    prepare_session(spark)
+    staging = staging_rows(transaction_lines(spark, root))
+    return id_variants(staging, sales_rows(staging))

@@ -151,3 +151,25 @@ FROM ({MOM_SALES_GROWTH_SQL})
 UNION ALL SELECT 'inactive_customers', customer_id, NULL, NULL, NULL
 FROM ({INACTIVE_CUSTOMERS_SQL})
 """
+
+_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+DIMENSION_ID_VARIANTS_SQL = f"""WITH {WAREHOUSE_CTE}
+, ids AS (
+  SELECT 'customer' AS dimension, customer_id AS source_id FROM dim_customer
+  UNION ALL SELECT 'product', product_id FROM dim_product
+  UNION ALL SELECT 'region', region_id FROM dim_region),
+sold AS (
+  SELECT 'customer' AS dimension, customer_id AS source_id, transaction_amount FROM wh_sales
+  UNION ALL SELECT 'product', product_id, transaction_amount FROM wh_sales
+  UNION ALL SELECT 'region', region_id, transaction_amount FROM wh_sales),
+formed AS (
+  SELECT *, translate(regexp_replace(source_id, '^{_SPACE}|{_SPACE}$', '', 'g'),
+    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS common_id
+  FROM ids)
+SELECT dimension, source_id, common_id, count(transaction_amount) AS transaction_count,
+  CAST(coalesce(sum(transaction_amount), 0) AS DECIMAL(28,2)) AS total_sales
+FROM (SELECT * FROM formed QUALIFY count(*) OVER (PARTITION BY dimension, common_id) > 1)
+LEFT JOIN sold USING (dimension, source_id)
+GROUP BY ALL
+"""
