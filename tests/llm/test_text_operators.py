@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -144,6 +145,19 @@ def test_token_files_round_trip(spark, docs, texts, none, library, scratch, monk
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_no_frequent_pair_is_left_in_a_block():
+    rng = np.random.default_rng(3)
+    passage, words = np.arange(100, 1100), rng.zipf(1.3, 200_000) % 5000
+    ids = np.concatenate([np.tile(passage, 100), words, np.full(5000, 7)]).astype(np.uint32)
+    last = np.zeros(len(ids), bool)
+    last[999:100_000:1000] = last[100_000::500] = last[-1] = True
+    rules, symbols, ends = token_files.compress(ids, last)
+    inside = zip(symbols[:-1][~ends[:-1]].tolist(), symbols[1:][~ends[:-1]].tolist(), strict=True)
+    assert max(Counter(inside).values()) < token_files.LEAST_PAIRS
+    assert ends[:100].all() and ends.sum() == last.sum()
+    assert (token_files.decompress(rules, token_files.rule_lengths(rules), symbols) == ids).all()
+
+
 def test_token_counts_are_greedy(docs, texts):
     tokens = set(token_counts.vocabulary_tokens(tokenizer_file(token_counts.VOCABULARY)))
     longest = max(map(len, tokens))

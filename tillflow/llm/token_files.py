@@ -2,7 +2,7 @@
 
 Documents are encoded in the order of their ids and packed in blocks.  Each
 block is compressed with a grammar (Re-Pair): frequent pairs of neighbouring
-symbols become new symbols, again and again, and the block keeps the rules, how
+symbols become new symbols until none is left, and the block keeps the rules, how
 many ids each symbol stands for, and where each document ends.  No symbol
 reaches over the end of a document, so one document is decoded without the
 others.  Blocks are rows of a Parquet table, so that Spark's writers commit them
@@ -32,8 +32,8 @@ from tillflow.session import new_run_dir
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 20
-#: Rounds of replacement, most new rules in one, and how often a pair must occur.
-ROUNDS, ROUND_RULES, LEAST_PAIRS = 5, 4096, 24
+#: Most new rules in one round of replacement, and how often a pair must occur.
+ROUND_RULES, LEAST_PAIRS = 4096, 24
 #: New symbols start here, above any token id.
 FIRST_RULE = 1 << 24
 
@@ -92,41 +92,27 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Rules, symbols, and which symbols end a document, for the ids of a block.
 
     Rule k stands for a pair of ids or earlier symbols and is named ``FIRST_RULE + k``.
+    Pairs are replaced until none within a document occurs ``LEAST_PAIRS`` times.
     """
-    symbols, rules, n_rules = ids.astype(np.uint32), [], 0
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
+    symbols, last, rules, n_rules = ids.astype(np.uint32), last.copy(), [], 0
+    newest = None
+    while len(symbols) > 1:
+        if newest is None:
+            found, whole = _fullest_slots(symbols, last)
+        else:  # pairs of older symbols only get fewer
+            new = symbols >= newest
+            found, whole = _compared(symbols, np.flatnonzero((new[:-1] | new[1:]) & ~last[:-1])), True
+        pairs, places, rule = found
+        if not len(pairs):
             break
-        left, right = symbols[:-1], symbols[1:]
-        slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - _SLOTS)
-        slots = slots.astype(np.int64)
-        counts = np.bincount(slots, minlength=1 << _SLOTS)
-        frequent = np.flatnonzero(counts >= LEAST_PAIRS)
-        if len(frequent) > ROUND_RULES:
-            frequent = frequent[np.argpartition(counts[frequent], -ROUND_RULES)[-ROUND_RULES:]]
-        if not len(frequent):
-            break
-        rule = np.full(1 << _SLOTS, -1, np.int32)
-        rule[frequent] = np.arange(len(frequent))
-        rule = rule[slots]
-        places = np.flatnonzero((rule >= 0) & ~last[:-1])
-        rule = rule[places]
-        example = np.zeros(len(frequent), np.int64)
-        example[rule] = places
-        pairs = np.stack([left[example], right[example]], 1)
-        same = (left[places] == pairs[rule, 0]) & (right[places] == pairs[rule, 1])
-        places, rule = places[same], rule[same]
+        newest = FIRST_RULE + n_rules if whole else None
         # Of overlapping pairs every second one is replaced, from the left.
-        begins = np.flatnonzero(np.r_[True, np.diff(places) != 1][: len(places)])
+        begins = np.flatnonzero(np.r_[True, np.diff(places) != 1])
         run = np.repeat(begins, np.diff(np.r_[begins, len(places)]))
         taken = (np.arange(len(places)) - run) % 2 == 0
         places, rule = places[taken], rule[taken]
-        used, number = np.unique(rule, return_inverse=True)
-        if not len(used):
-            break
-        symbols = symbols.copy()
-        symbols[places] = (FIRST_RULE + n_rules + number).astype(np.uint32)
-        last = last.copy()
+        used, rule = _numbered(rule, np.bincount(rule, minlength=len(pairs)) > 0)
+        symbols[places] = (FIRST_RULE + n_rules + rule).astype(np.uint32)
         last[places] = last[places + 1]
         kept = np.ones(len(symbols), bool)
         kept[places + 1] = False
@@ -136,6 +122,54 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate([np.empty((0, 2), np.uint32), *rules]), symbols, last
 
 
+def _numbered(rule: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted rules, and the place of each rule among them (-1 for others)."""
+    used = np.flatnonzero(wanted)
+    number = np.full(len(wanted), -1, np.int64)
+    number[used] = np.arange(len(used))
+    return used, number[rule]
+
+
+def _compared(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that occur ``LEAST_PAIRS`` times at some places, where they are, and which pair is there."""
+    both = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+    values, rule, counts = np.unique(both, return_inverse=True, return_counts=True)
+    used, rule = _numbered(rule, counts >= LEAST_PAIRS)
+    pairs = np.stack([values[used] >> np.uint64(32), values[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+    return pairs, places[rule >= 0], rule[rule >= 0]
+
+
+def _fullest_slots(symbols: np.ndarray, last: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], bool]:
+    """Frequent pairs as from ``_compared``, counted by hash slot, and whether these are all.
+
+    With over ``ROUND_RULES`` frequent slots, one pair from each of the fullest is
+    taken; else all pairs in frequent slots are compared, so that none is missed.
+    """
+    left, right = symbols[:-1], symbols[1:]
+    slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - _SLOTS)
+    slots = slots.astype(np.int64)
+    slots[last[:-1]] = 1 << _SLOTS  # not from one document into the next
+    counts = np.bincount(slots, minlength=(1 << _SLOTS) + 1)
+    counts[-1] = 0
+    frequent = np.flatnonzero(counts >= LEAST_PAIRS)
+    if len(frequent) > ROUND_RULES:
+        fullest = frequent[np.argpartition(counts[frequent], -ROUND_RULES)[-ROUND_RULES:]]
+        number = np.full(len(counts), -1, np.int32)
+        number[fullest] = np.arange(ROUND_RULES)
+        rule = number[slots]
+        places = np.flatnonzero(rule >= 0)
+        rule = rule[places]
+        example = np.zeros(ROUND_RULES, np.int64)
+        example[rule] = places
+        same = (left[places] == left[example][rule]) & (right[places] == right[example][rule])
+        places, rule = places[same], rule[same]
+        used, rule = _numbered(rule, np.bincount(rule, minlength=ROUND_RULES) >= LEAST_PAIRS)
+        if len(used):
+            pairs = np.stack([left[example[used]], right[example[used]]], 1)
+            return (pairs, places[rule >= 0], rule[rule >= 0]), False
+    return _compared(symbols, np.flatnonzero((counts >= LEAST_PAIRS)[slots])), True
+
+
 def rule_lengths(rules: np.ndarray) -> np.ndarray:
     """How many ids each rule stands for."""
     lengths: list[int] = []
