@@ -207,6 +207,17 @@ def test_language_held_out_accuracy(spark, data_dir, docs, none):
     assert {r["lang_pred"] for r in language.identify_language(docs, unlearned).collect()} == {"und"}
 
 
+def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 5)
+    sizes = []
+    clustered = language._clustered
+    monkeypatch.setattr(language, "_clustered", lambda own: sizes.append(len(own)) or clustered(own))
+    copies = [(f"only text of language {k}", f"l{k}") for k in range(12) for _ in range(200)]
+    rows = spark.createDataFrame(copies + [(f"text number {k}", "many") for k in range(300)], "text string, lang string")
+    assert set(language.fit_centroids(rows).languages) == {"many", *(f"l{k}" for k in range(12))}
+    assert sorted(sizes) == [1] * 12 + [5]
+
+
 def test_quality_separates_labelled_documents(spark, data_dir, docs, none):
     root = f"{data_dir}/sf0.01"
     scored = quality.quality_of_documents(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")

@@ -107,17 +107,25 @@ def _clustered(vectors: np.ndarray) -> np.ndarray:
 def fit_centroids(docs: DataFrame, *, text: str = "text", language: str = "lang", order: Column | None = None) -> CentroidModel:
     """Learn from at most ``SAMPLE_PER_LANGUAGE`` texts of each language.
 
-    Rows with a null text or language are left out.  The sample is taken by a
-    hash of the text (or of ``order``), so equal tables give equal models.
-    Without any rows the model knows no language.
+    Rows with a null text or language are left out, and copies of a text (or
+    rows with the same ``order``) count once.  The sample has the smallest hashes
+    of each language, so equal tables give equal models and every language is
+    learned.  Without any rows the model knows no language.
     """
-    rows = docs.select(quoted(text).cast("binary").alias("text"), quoted(language).alias("language"), (order if order is not None else F.xxhash64(quoted(text))).alias("order"))
+    place = F.shiftrightunsigned(F.xxhash64(order if order is not None else quoted(text)), 1)
+    rows = docs.select(quoted(text).cast("binary").alias("text"), quoted(language).alias("language"), place.alias("place"))
     rows = rows.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
-    if not counts:
+
+    def up_to(limits: dict) -> DataFrame:
+        return rows.where(F.col("place") <= F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("language")])
+
+    sizes = dict(rows.groupBy("language").agg(F.approx_count_distinct("place")).collect())
+    if not sizes:
         return CentroidModel(np.ones(_SLOTS), np.empty((0, _SLOTS)), [], np.empty(0))
-    shares = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / n))))
-    place = F.pmod(F.xxhash64("order"), F.lit(1 << 30)) / float(1 << 30)
+    # Twice the share that is needed, as the sizes are estimates; then the exact bound.
+    near = up_to({k: (1 << 63) - 1 if n <= 2 * SAMPLE_PER_LANGUAGE else (1 << 64) * SAMPLE_PER_LANGUAGE // n for k, n in sizes.items()})
+    smallest = F.slice(F.array_sort(F.collect_set("place")), 1, SAMPLE_PER_LANGUAGE)
+    chosen = up_to(dict(near.groupBy("language").agg(F.array_max(smallest)).collect())).dropDuplicates(["language", "place"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +135,7 @@ def fit_centroids(docs: DataFrame, *, text: str = "text", language: str = "lang"
                 names = batch.column("language").slice(row, _VECTOR_ROWS)
                 yield pa.RecordBatch.from_arrays([names, pa.array([x.tobytes() for x in counted], pa.binary())], ["language", "counts"])
 
-    sample = rows.where(place < shares[F.col("language")]).select("text", "language").mapInArrow(vectors, "language string, counts binary").collect()
+    sample = sorted(chosen.select("text", "language").mapInArrow(vectors, "language string, counts binary").collect())  # the same order in every run
     counted = np.array([np.frombuffer(r["counts"], "<u2") for r in sample], np.float32).reshape(-1, _SLOTS)
     names = np.array([r["language"] for r in sample])
     weights = np.log((1 + len(counted)) / (1 + (counted > 0).sum(0))) + 0.1
