@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -218,6 +219,17 @@ def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
     assert sorted(sizes) == [1] * 12 + [5]
 
 
+def test_short_texts_of_unlearned_scripts_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    model = language.fit_centroids(docs)
+    clean = [r["text"][:60] for r in docs.where("length(text) > 60").limit(500).collect()]
+    rng = random.Random(2)
+    # Made up for the test: random characters, not sentences.
+    foreign = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(60)) for _ in range(100)]
+    share = lambda texts: model.predict(pa.array([x.encode() for x in texts], pa.large_binary()))[2].mean()
+    assert share(foreign) > 0.95 and share(clean) < 0.01
+
+
 def test_quality_separates_labelled_documents(spark, data_dir, docs, none):
     root = f"{data_dir}/sf0.01"
     scored = quality.quality_of_documents(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")

@@ -25,8 +25,8 @@ SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS, CLUSTER_ROUNDS = 3, 10
 #: A text is rejected below this share of the least usual cosine in training.
 REJECT_BELOW = 0.5
-#: Shorter texts lie far from every centroid by nature and are not rejected for it.
-JUDGED_GRAMS = 200
+#: Least trigrams of each range with a limit of its own: shorter texts lie farther from every centroid.
+GRAM_RANGES = np.array([1, 12, 25, 50, 100, 200])
 
 _GRAM, _SLOTS_LOG = 3, 12
 _SLOTS = 1 << _SLOTS_LOG
@@ -65,30 +65,37 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _gram_range(grams: np.ndarray) -> np.ndarray:
+    return np.maximum(np.searchsorted(GRAM_RANGES, grams, "right") - 1, 0)
+
+
 @dataclass
 class CentroidModel:
-    """Centroids with the language of each and the least cosine it accepts."""
+    """Centroids with the language of each and the least cosine it accepts in each of ``GRAM_RANGES``."""
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
     limits: np.ndarray
 
+    def vectors(self, counts: np.ndarray) -> np.ndarray:
+        return _unit(np.log1p(counts) * self.weights)
+
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine and whether it is rejected, for each text."""
         names, scores, far = [], [], []
         for row in range(0, len(texts), _VECTOR_ROWS):
             part = texts.slice(row, _VECTOR_ROWS)
             counts = gram_counts(part)
-            vectors = _unit(np.log1p(counts) * self.weights)
-            cosines = vectors @ self.centroids.T if self.languages else np.zeros((len(part), 1))
+            cosines = self.vectors(counts) @ self.centroids.T if self.languages else np.zeros((len(part), 1))
             best = cosines.argmax(1)
             score = np.clip(cosines.max(1), 0, 1)
             known = [bool(self.languages) and has_letter(x.as_py()) for x in part]
             names += [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
             scores.append(np.where(known, score, 0.0))
-            limits = self.limits[best] if self.languages else 1.0
-            far.append(~np.array(known, bool) | (score < limits) & (counts.sum(1) >= JUDGED_GRAMS))
+            grams = counts.sum(1)
+            limits = self.limits[best, _gram_range(grams)] if self.languages else 1.0
+            far.append(~np.array(known, bool) | (score < limits) & (grams > 0))
         return names, np.concatenate([np.empty(0), *scores]), np.concatenate([np.empty(0, bool), *far])
 
 
@@ -104,6 +111,20 @@ def _clustered(vectors: np.ndarray) -> np.ndarray:
     return centroids
 
 
+def _least_cosines(model: CentroidModel, centroids: np.ndarray, whole: np.ndarray, starts: list[bytes]) -> list[float]:
+    """The least usual cosine of one language's texts in each of ``GRAM_RANGES``.
+
+    Below the last range it comes from texts cut to the fewest trigrams of the
+    range; a range that no text reaches takes it from the one before.
+    """
+    least = [0.0]
+    for grams in GRAM_RANGES[:-1].tolist():
+        cut = gram_counts(pa.array([x[: grams + _GRAM - 1] for x in starts], pa.large_binary()))
+        cut = cut[cut.sum(1) > 0.8 * grams]
+        least.append(np.quantile((model.vectors(cut) @ centroids.T).max(1), 0.01) if len(cut) else least[-1])
+    return [*least[1:], np.quantile((whole @ centroids.T).max(1), 0.01)]
+
+
 def fit_centroids(docs: DataFrame, *, text: str = "text", language: str = "lang", order: Column | None = None) -> CentroidModel:
     """Learn from at most ``SAMPLE_PER_LANGUAGE`` texts of each language.
 
@@ -121,7 +142,7 @@ def fit_centroids(docs: DataFrame, *, text: str = "text", language: str = "lang"
 
     sizes = dict(rows.groupBy("language").agg(F.approx_count_distinct("place")).collect())
     if not sizes:
-        return CentroidModel(np.ones(_SLOTS), np.empty((0, _SLOTS)), [], np.empty(0))
+        return CentroidModel(np.ones(_SLOTS), np.empty((0, _SLOTS)), [], np.empty((0, len(GRAM_RANGES))))
     # Twice the share that is needed, as the sizes are estimates; then the exact bound.
     near = up_to({k: (1 << 63) - 1 if n <= 2 * SAMPLE_PER_LANGUAGE else (1 << 64) * SAMPLE_PER_LANGUAGE // n for k, n in sizes.items()})
     smallest = F.slice(F.array_sort(F.collect_set("place")), 1, SAMPLE_PER_LANGUAGE)
@@ -133,22 +154,26 @@ def fit_centroids(docs: DataFrame, *, text: str = "text", language: str = "lang"
             for row in range(0, len(texts), _VECTOR_ROWS):
                 counted = np.minimum(gram_counts(texts.slice(row, _VECTOR_ROWS)), 65535).astype("<u2")
                 names = batch.column("language").slice(row, _VECTOR_ROWS)
-                yield pa.RecordBatch.from_arrays([names, pa.array([x.tobytes() for x in counted], pa.binary())], ["language", "counts"])
+                starts = [x.as_py()[: GRAM_RANGES[-1]] for x in texts.slice(row, _VECTOR_ROWS)]
+                arrays = [names, pa.array([x.tobytes() for x in counted], pa.binary()), pa.array(starts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["language", "counts", "start"])
 
-    sample = sorted(chosen.select("text", "language").mapInArrow(vectors, "language string, counts binary").collect())  # the same order in every run
+    sample = sorted(chosen.select("text", "language").mapInArrow(vectors, "language string, counts binary, start binary").collect())  # the same order in every run
     counted = np.array([np.frombuffer(r["counts"], "<u2") for r in sample], np.float32).reshape(-1, _SLOTS)
     names = np.array([r["language"] for r in sample])
     weights = np.log((1 + len(counted)) / (1 + (counted > 0).sum(0))) + 0.1
-    unit = _unit(np.log1p(counted) * weights)
-    centroids, languages, limits = [], [], []
+    model = CentroidModel(weights, np.empty((0, _SLOTS)), [], np.empty((0, len(GRAM_RANGES))))
+    unit = model.vectors(counted)
+    centroids, limits = [], []
     for name in sorted(set(names)):
         own = unit[names == name]
         found = _clustered(own)
-        least = np.quantile((own @ found.T).max(1), 0.01)
+        least = _least_cosines(model, found, own, [bytes(r["start"]) for r in sample if r["language"] == name])
         centroids.append(found)
-        languages += [str(name)] * len(found)
-        limits += [least * REJECT_BELOW] * len(found)
-    return CentroidModel(weights, np.vstack(centroids), languages, np.array(limits))
+        model.languages += [str(name)] * len(found)
+        limits += [np.array(least) * REJECT_BELOW] * len(found)
+    model.centroids, model.limits = np.vstack(centroids), np.array(limits)
+    return model
 
 
 def identify_language(
@@ -157,8 +182,8 @@ def identify_language(
     """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` to each document.
 
     ``lang_pred`` is a learned language, or ``UNDETERMINED`` with score 0 for a
-    text that is null or has no letter.  ``rejected`` marks those, and texts of
-    ``JUDGED_GRAMS`` or more that lie far from every centroid.
+    text that is null or has no letter.  ``rejected`` marks those, and texts that
+    lie farther from every centroid than texts of their length usually do.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return append_columns(docs, text, "lang_pred string, score double, rejected boolean", lambda x: list(shared.value.predict(x)), keep)
