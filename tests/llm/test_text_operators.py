@@ -112,13 +112,14 @@ def test_evaluation_passages(spark, docs, texts, none, monkeypatch):
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {r["doc_id"]: r for r in decontamination.find_contamination(docs, items).collect()}
     assert found[0]["hit_words"] == list(range(5, 20)) and found[0]["item_ids"] == ["1"]
-    assert found[5 + 6]["item_ids"] == ["2"] and found[4]["hit_words"] == []
+    assert found[5 + 6]["item_ids"] == ["2"] and found[4]["item_ids"] == []
+    assert found[4]["hit_words"] == list(range(4000))
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1)
     again = {r["doc_id"]: r for r in decontamination.find_contamination(docs, items).collect()}
     assert {k: tuple(r) for k, r in found.items()} == {k: tuple(r) for k, r in again.items()}
     clean = decontamination.remove_contamination(docs, items)
     rows = {r["doc_id"]: r["text"] for r in clean.collect()}
-    assert clean.columns == docs.columns and rows[6] is None and rows[4] == texts[4]
+    assert clean.columns == docs.columns and rows[6] is None and rows[4] == "" and rows[13] == texts[13]
     assert rows[0].split() == source[:5] + source[20:]
     assert decontamination.remove_contamination(none, items).count() == 0
 

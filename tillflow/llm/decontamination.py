@@ -30,7 +30,7 @@ SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61),
 class NgramSet:
     """Hash set of the windows of some items, with their words and items."""
 
-    def __init__(self, items: Sequence[tuple[str, bytes]], ngram: int):
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], ngram: int):
         self.windows: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(dict)
         for item, text in items:
             words = _normalised(filled_bytes(pa.array([text], pa.binary())))
@@ -39,7 +39,7 @@ class NgramSet:
                 hashes, _ = words.windows(words.hashes(), size)
                 for k, value in enumerate(hashes.tolist()):
                     same = self.windows[size].setdefault(value, {})
-                    same.setdefault(_text(words, k, size), set()).add(item)
+                    same.setdefault(_text(words, k, size), set()).update([] if item is None else [item])
         self.filters = {}
         for size, found in self.windows.items():
             self.filters[size] = np.zeros(1 << 22, bool)
@@ -56,7 +56,7 @@ class NgramSet:
             begins = []
             for k, value in zip(likely.tolist(), values[likely].tolist(), strict=True):
                 named = found.get(value, {}).get(_text(words, k, size)) if value in found else None
-                if named:
+                if named is not None:
                     begins.append(k)
                     items[words.rows[k]] |= named
             if begins:
@@ -78,7 +78,7 @@ def _item_blocks(items: DataFrame, item_id: str, text: str):
     """The evaluation items in blocks of bounded size, read one partition at a time."""
     block, size = [], 0
     rows = items.select(F.col(item_id).cast("string"), F.col(text).cast("binary"))
-    for item, value in rows.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).toLocalIterator():
+    for item, value in rows.where(F.col(text).isNotNull()).toLocalIterator():
         if block and size + len(value) > BLOCK_BYTES:
             yield block
             block, size = [], 0
@@ -101,13 +101,14 @@ def find_contamination(
 
     Words are runs of letters and digits, A-Z in lower case.  A passage is any
     ``ngram`` consecutive words of one item; an item of fewer words is one
-    passage; an item without words, or with a null id or text, has none.
+    passage; an item without words, or with a null text, has none.
 
     Adds ``n_words``, ``hit_words`` (positions of the words, from 0, ascending)
-    and ``item_ids`` (items whose passages occur, sorted as strings).  A null or
-    empty text and an empty item table give no hits.  Items are broadcast in
-    blocks of ``BLOCK_BYTES`` of text, one pass over the documents for each, so
-    a larger item table never means a larger broadcast.
+    and ``item_ids`` (items whose passages occur, sorted as strings; one with a
+    null id is searched for but not named).  A null or empty text and an empty
+    item table give no hits.  Items are broadcast in blocks of ``BLOCK_BYTES`` of
+    text, one pass over the documents for each, so a larger item table never
+    means a larger broadcast.
     """
     kept = [c for c in docs.columns if keep is None or c in keep or c == text]
     out, found = docs.select(*map(quoted, kept)), {}
