@@ -240,6 +240,17 @@ def test_quality_separates_labelled_documents(spark, data_dir, docs, none):
     assert quality.score_quality(docs, model, host="n_words", path=["score"]).count() == docs.count()
 
 
+def test_copies_count_once_in_the_quality_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 50)
+    rows = []
+    inputs = quality.TextClassifier.inputs
+    monkeypatch.setattr(quality.TextClassifier, "inputs", lambda self, x: rows.append(len(x)) or inputs(self, x))
+    for k in range(5):
+        texts = [(f"copied text {k}", 1)] * 2000 + [(f"text {k} number {n}", n % 2) for n in range(500)]
+        quality.fit_text_classifier(spark.createDataFrame(texts, "text string, quality int"))
+    assert len(rows) == 5 and all(20 < n < 90 for n in rows)
+
+
 def test_digest_columns(spark, data_dir):
     row = substring_dedup.documents_without_repeats(spark, f"{data_dir}/sf0.001").orderBy("doc_id").first()
     text = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").orderBy("doc_id").first()["text"]

@@ -68,22 +68,30 @@ class TextClassifier:
         return 1 / (1 + np.exp(-np.clip(self.inputs(features) @ self.weights, -30, 30)))
 
 
-def fit_text_classifier(labelled: DataFrame, *, text: str = "text", label: str = "quality") -> TextClassifier:
-    """Fit on at most about ``SAMPLE_ROWS`` rows with a text and a label of 0 or 1.
-
-    The sample is taken by a hash of the text.  Without rows every text gets a
-    probability of one half.
+def fit_text_classifier(
+    labelled: DataFrame, *, text: str = "text", label: str = "quality", text_hash: str | None = None
+) -> TextClassifier:
+    """Fit on at most about ``SAMPLE_ROWS`` distinct texts with a label of 0 or 1.
+
+    The sample is taken by a hash of the text, and copies with the same label
+    count once.  ``text_hash`` names a column that holds the hash; made before a
+    join, it spares the join the texts outside the sample.  Without rows every
+    text gets a probability of one half.
     """
     rows = labelled.where(quoted(text).isNotNull() & quoted(label).isin(0, 1))
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    place = F.pmod(F.xxhash64(quoted(text)), F.lit(1 << 30)) / float(1 << 30)
+    hashed = quoted(text_hash) if text_hash else F.xxhash64(quoted(text))
+    rows = rows.select(quoted(text).alias("text"), quoted(label).cast("int").alias("label"), hashed.alias("hash"))
+    distinct = rows.select(F.approx_count_distinct(F.xxhash64("hash", "label"), 0.01)).first()[0]
+    share = min(1.0, SAMPLE_ROWS / max(1, distinct))
+    place = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
     sample = append_columns(
-        rows.where(place < share).select(quoted(text).alias("text"), quoted(label).cast("int").alias("label")),
+        rows.where(place < share).dropDuplicates(["hash", "label"]),
         "text",
         "features array<double>",
         lambda x: [list(text_features(x))],
         keep=["label"],
     ).collect()
+    sample.sort()  # the same order in every run
     features = np.array([r["features"] for r in sample]).reshape(-1, len(FEATURES))
     labels = np.array([r["label"] for r in sample], float)
     width = len(FEATURES)
@@ -169,4 +177,5 @@ def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: scores of its text, host and path, and whether to keep it."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    return score_quality(docs, fit_text_classifier(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labelled = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id")
+    return score_quality(docs, fit_text_classifier(labelled, text_hash="text_hash"))
