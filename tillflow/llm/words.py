@@ -103,3 +103,14 @@ def covered_words(begins: np.ndarray, size: int, n_words: int) -> np.ndarray:
     opened = np.bincount(begins, minlength=n_words + 1)
     closed = np.bincount(np.minimum(begins + size, n_words), minlength=n_words + 1)
     return np.cumsum(opened - closed)[:-1] > 0
+
+
+def spelled(words: Words) -> pa.Array:
+    """Every word itself, as an Arrow array of binary values."""
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts] += 1
+    edges[words.ends] -= 1
+    letters = words.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+    offsets = np.zeros(len(words.starts) + 1, np.int64)
+    np.cumsum(words.ends - words.starts, out=offsets[1:])
+    return pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
