@@ -3,13 +3,13 @@
 Phrases are paths in a weighted graph of words.  From every word an edge leads
 along the longest run of up to five words that can still be frequent, so one
 count per word holds the counts of all shorter phrases: a phrase occurs as often
-as edges begin with it.  Where a piece of text ends, or goes on with a pair of
-words that is too rare, the edge is shorter.
+as edges begin with it.  Where a piece of text ends, or goes on with words that
+are too rare together, the edge is shorter.
 
-1. Words and pairs are counted by hash.  Each hash range is summed by one task,
-   which marks the frequent ones in its part of a bitmap.  The bitmap has a
-   fixed largest size; pairs that share a bit only make some edges longer than
-   needed.
+1. Words and pairs are counted by hash, then triples of frequent pairs.  Each
+   hash range is summed by one task, which marks the frequent ones in its part
+   of a bitmap.  Bitmaps have a fixed largest size; phrases that share a bit
+   only make some edges longer than needed.
 2. Edges are cut by the bitmap, spelled out and summed.
 3. Each phrase gets the flow of all edges that begin with it.  A phrase that
    always goes on with the same word, or always follows the same one, is part of
@@ -19,7 +19,7 @@ words that is too rare, the edge is shorter.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,8 @@ class _Pieces:
         self.lang = self.langs.indices.to_numpy()[rows]
         hashes = self.words.hashes()
         self.singles = mixed(hashes ^ filled[self.lang])
-        self.pairs = mixed(self.singles[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
+        self.pairs = mixed(self.singles[:-1] * np.uint64(3) + hashes[1:])
+        self.triples = mixed(self.pairs[:-1] * np.uint64(3) + hashes[2:])
 
 
 def _input(docs: DataFrame, lang: str, text: str) -> DataFrame:
@@ -89,33 +90,32 @@ def _split(batches: list[pa.RecordBatch]) -> Iterator[_Pieces]:
         yield _Pieces(texts.slice(row, end - row), langs.slice(row, end - row))
 
 
-def frequent_bitmap(rows: DataFrame, least: int) -> np.ndarray:
-    """Bits of the words and pairs that may occur ``least`` times; a hash's first bits name its bit."""
+def frequent_bitmap(rows: DataFrame, least: int, hashes: Callable[[_Pieces], np.ndarray]) -> np.ndarray:
+    """Bits of the phrases that may occur ``least`` times; a hash's first bits name its bit."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    part_bits = max(0, math.ceil(math.log2(size / RANGE_BYTES))) if size > RANGE_BYTES else 0
-    # Text of this size has at most size / least frequent words and pairs.
-    bits = min(MOST_BITS, max(16, part_bits + 3, math.ceil(math.log2(16 * (size + 1) / least))))
+    # The first bits of a hash name its range; with 32 more, hashes in one range rarely meet.
+    range_bits = math.ceil(math.log2(max(1, size / RANGE_BYTES)))
+    # Text of this size has at most size / least frequent words, and as many pairs.
+    bits = min(MOST_BITS, max(16, range_bits + 3, math.ceil(math.log2(16 * (size + 1) / least))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _pieces(batches):
-            values, counts = np.unique(np.concatenate([own.singles, own.pairs[own.joined]]), return_counts=True)
-            counts = counts.astype("<u4")
-            cuts = np.searchsorted(values >> np.uint64(64 - part_bits) if part_bits else np.zeros(len(values)), np.arange((1 << part_bits) + 1))
-            kept = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-            columns = [[p for p, _, _ in kept], *([x[a:b].tobytes() for _, a, b in kept] for x in (values, counts))]
-            kinds = [pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["part", "hashes", "counts"])
+            values, counts = np.unique(hashes(own) >> np.uint64(32 - range_bits), return_counts=True)
+            cuts = np.searchsorted(values >> np.uint64(32), np.arange((1 << range_bits) + 1, dtype=np.uint64))
+            kept = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            packed = [[x[a:b].tobytes() for _, a, b in kept] for x in (values.astype("<u4"), counts.astype("<u4"))]
+            columns = [pa.array([part for part, _, _ in kept], pa.int32()), *(pa.array(x, pa.binary()) for x in packed)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "hashes", "counts"])
 
     def mark(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        values, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("hashes", np.uint64), ("counts", "<u4")))
-        order = np.argsort(values)
+        values, counts = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("hashes", "counts"))
+        order = np.argsort(values, kind="stable")
         values = values[order]
         begins = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
         frequent = values[begins[np.add.reduceat(counts[order], begins, dtype=np.int64) >= least]]
-        marked = np.zeros(1 << bits - part_bits, bool)
-        marked[(frequent >> np.uint64(64 - bits)).astype(np.int64) - (part << bits - part_bits)] = True
-        return pa.table({"part": pa.array([part], pa.int32()), "marked": pa.array([np.packbits(marked).tobytes()], pa.binary())})
+        marked = np.zeros(1 << bits - range_bits, bool)
+        marked[frequent.astype(np.int64) >> 32 + range_bits - bits] = True
+        return pa.table([table["part"][:1], pa.array([np.packbits(marked).tobytes()], pa.binary())], ["part", "marked"])
 
     out = np.zeros(1 << bits - 3, np.uint8)
     marked = rows.mapInArrow(count, _COUNTED).groupBy("part").applyInArrow(mark, "part int, marked binary")
@@ -129,15 +129,26 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[places >> np.uint64(3)] >> (7 - (places & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
 
-def _edges(own: _Pieces, bitmap: np.ndarray, longest: int) -> pa.RecordBatch:
+def _frequent_pairs(own: _Pieces, bitmap: np.ndarray) -> np.ndarray:
+    return own.joined & _marked(bitmap, own.pairs)
+
+
+def _likely_triples(own: _Pieces, bitmap: np.ndarray) -> np.ndarray:
+    """Whether three words from each on are two frequent pairs."""
+    pairs = _frequent_pairs(own, bitmap)
+    return pairs[:-1] & pairs[1:]
+
+
+def _edges(own: _Pieces, bitmap: np.ndarray, triples: np.ndarray, longest: int) -> pa.RecordBatch:
     """The edge from every word, equal ones together; a rare word's edge has no words."""
     n = len(own.singles)
     size = _marked(bitmap, own.singles).astype(np.int64)
-    on = np.zeros(n, bool)
-    on[:-1] = own.joined & _marked(bitmap, own.pairs)
-    reached = size > 0
-    for k in range(1, longest):
-        reached = reached & np.r_[on[k - 1 :], np.zeros(k - 1, bool)][:n]
+    reached = np.r_[_frequent_pairs(own, bitmap), False]
+    size += reached
+    on = np.zeros(n + longest, bool)
+    on[: max(0, n - 2)] = _likely_triples(own, bitmap) & _marked(triples, own.triples)
+    for k in range(longest - 2):
+        reached = reached & on[k : k + n]
         size += reached
     coded = spelled(own.words).dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -164,12 +175,14 @@ def phrase_counts(docs: DataFrame, *, lang: str, text: str, longest: int = LONGE
     words counts all words of the language.
     """
     rows = _input(docs, lang, text)
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_bitmap(rows, least))
+    share = docs.sparkSession.sparkContext.broadcast
+    bitmap = share(frequent_bitmap(rows, least, lambda own: np.concatenate([own.singles, own.pairs[own.joined]])))
+    triples = share(frequent_bitmap(rows, least, lambda own: own.triples[_likely_triples(own, bitmap.value)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _pieces(batches):
             if len(own.singles):
-                yield _edges(own, bitmap.value, longest)
+                yield _edges(own, bitmap.value, triples.value, longest)
 
     spelled_out = rows.mapInArrow(run, _EDGE).withColumn("phrase", F.col("phrase").cast("string"))
     edges = spelled_out.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
