@@ -55,6 +55,7 @@ def test_same_as_counting_every_phrase(spark, monkeypatch, range_bytes):
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 5, 9, 40)
     assert collocations.collocations(docs.limit(0)).count() == 0
+    assert collocations.collocations(docs.where("text = '' or text is null")).count() == 0
 
 
 def test_scores_beyond_64_bits(spark):

@@ -6,10 +6,11 @@ count per word holds the counts of all shorter phrases: a phrase occurs as often
 as edges begin with it.  Where a piece of text ends, or goes on with words that
 are too rare together, the edge is shorter.
 
-1. Words and pairs are counted by hash, then triples of frequent pairs.  Each
-   hash range is summed by one task, which marks the frequent ones in its part
-   of a bitmap.  Bitmaps have a fixed largest size; phrases that share a bit
-   only make some edges longer than needed.
+1. Pairs of words are counted by hash, then the words and triples that frequent
+   pairs make up; no phrase has any others.  Each hash range is summed by one
+   task, which marks the frequent ones in its part of a bitmap.  Bitmaps have a
+   fixed largest size; phrases that share a bit only make some edges longer than
+   needed.
 2. Edges are cut by the bitmap, spelled out and summed.
 3. Each phrase gets the flow of all edges that begin with it.  A phrase that
    always goes on with the same word, or always follows the same one, is part of
@@ -87,7 +88,9 @@ def _split(batches: list[pa.RecordBatch]) -> Iterator[_Pieces]:
     table = pa.Table.from_batches(batches).combine_chunks()
     texts, langs = filled_bytes(table["text"].chunk(0)), table["lang"].chunk(0)
     for row, end in slices(texts, SLICE_BYTES):
-        yield _Pieces(texts.slice(row, end - row), langs.slice(row, end - row))
+        own = _Pieces(texts.slice(row, end - row), langs.slice(row, end - row))
+        if len(own.singles):
+            yield own
 
 
 def frequent_bitmap(rows: DataFrame, least: int, hashes: Callable[[_Pieces], np.ndarray]) -> np.ndarray:
@@ -139,14 +142,21 @@ def _likely_triples(own: _Pieces, bitmap: np.ndarray) -> np.ndarray:
     return pairs[:-1] & pairs[1:]
 
 
-def _edges(own: _Pieces, bitmap: np.ndarray, triples: np.ndarray, longest: int) -> pa.RecordBatch:
-    """The edge from every word, equal ones together; a rare word's edge has no words."""
+def _parts_of_pairs(own: _Pieces, bitmap: np.ndarray) -> np.ndarray:
+    """Hashes of the triples made of two frequent pairs, and of the words in frequent pairs."""
+    pairs = _frequent_pairs(own, bitmap)
+    inside = np.r_[pairs, False] | np.r_[False, pairs]
+    return np.concatenate([own.triples[_likely_triples(own, bitmap)], own.singles[inside]])
+
+
+def _edges(own: _Pieces, pairs: np.ndarray, parts: np.ndarray, longest: int) -> pa.RecordBatch:
+    """The edge from every word, equal ones together; without a frequent pair it has no words."""
     n = len(own.singles)
-    size = _marked(bitmap, own.singles).astype(np.int64)
-    reached = np.r_[_frequent_pairs(own, bitmap), False]
+    size = _marked(parts, own.singles).astype(np.int64)
+    reached = np.r_[_frequent_pairs(own, pairs), False] & (size > 0)
     size += reached
     on = np.zeros(n + longest, bool)
-    on[: max(0, n - 2)] = _likely_triples(own, bitmap) & _marked(triples, own.triples)
+    on[: max(0, n - 2)] = _likely_triples(own, pairs) & _marked(parts, own.triples)
     for k in range(longest - 2):
         reached = reached & on[k : k + n]
         size += reached
@@ -169,20 +179,19 @@ def _edges(own: _Pieces, bitmap: np.ndarray, triples: np.ndarray, longest: int)
 
 
 def phrase_counts(docs: DataFrame, *, lang: str, text: str, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
-    """Every phrase of up to ``longest`` words that occurs ``least`` times in its language.
+    """Every phrase of 2 to ``longest`` words that occurs ``least`` times in its language, and their words.
 
     Returns ``lang``, ``phrase``, ``size`` in words and ``n``.  The phrase without
     words counts all words of the language.
     """
     rows = _input(docs, lang, text)
     share = docs.sparkSession.sparkContext.broadcast
-    bitmap = share(frequent_bitmap(rows, least, lambda own: np.concatenate([own.singles, own.pairs[own.joined]])))
-    triples = share(frequent_bitmap(rows, least, lambda own: own.triples[_likely_triples(own, bitmap.value)]))
+    pairs = share(frequent_bitmap(rows, least, lambda own: own.pairs[own.joined]))
+    parts = share(frequent_bitmap(rows, least, lambda own: _parts_of_pairs(own, pairs.value)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _pieces(batches):
-            if len(own.singles):
-                yield _edges(own, bitmap.value, triples.value, longest)
+            yield _edges(own, pairs.value, parts.value, longest)
 
     spelled_out = rows.mapInArrow(run, _EDGE).withColumn("phrase", F.col("phrase").cast("string"))
     edges = spelled_out.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
