@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.text import (
     DECIMAL_TEXT,
-    EXACT_AMOUNT,
     SIGNED_INT_TEXT,
     strict_date_or_datetime,
 )
@@ -37,8 +36,8 @@ def typed_quantity(text: Column) -> Column:
 
 
 def with_batch_types(lines: DataFrame) -> DataFrame:
-    """Add ``amount`` (double), ``amount_exact`` (decimal), ``quantity_value``
-    (int) and ``transaction_date_normalized`` (date) to raw text lines.
+    """Add ``amount`` (double), ``quantity_value`` (int) and
+    ``transaction_date_normalized`` (date) to raw text lines.
 
     Parsing happens in two projections so each pattern is matched once per
     line: a value used several times by the second projection is computed
@@ -51,11 +50,9 @@ def with_batch_types(lines: DataFrame) -> DataFrame:
         typed_quantity(F.col("quantity")).alias("quantity_value"),
         strict_date_or_datetime(F.col("transaction_date")).alias("transaction_date_normalized"),
     )
-    amount = finite_or_null(F.col("_amount"))
     return parsed.select(
         *lines.columns,
-        amount.alias("amount"),
-        F.when(amount.isNotNull(), amount_text.try_cast(EXACT_AMOUNT)).alias("amount_exact"),
+        finite_or_null(F.col("_amount")).alias("amount"),
         "quantity_value",
         "transaction_date_normalized",
     )

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.batch_rules import finite_or_null
-from tillflow.functions.text import EXACT_AMOUNT
 
 REQUIRED_EVENT_FIELDS = [
     "transaction_id",
@@ -74,7 +73,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     Adds ``parse_ok``; the string values ``transaction_id``, ``customer_id``
     and ``region_id``; the JSON text of every required field
     (``<field>_json``); and the typed ``quantity`` (int, numbers truncated
-    toward zero), ``amount`` (double), ``amount_exact`` (decimal) and
+    toward zero), ``amount`` (double), ``amount_text`` (as written) and
     ``event_time`` (UTC timestamp; no offset means UTC).
 
     Each stage is its own projection so that a value used several times by
@@ -154,13 +153,12 @@ def decode_events(records: DataFrame) -> DataFrame:
         ],
         *[j[name].alias(f"{name}_json") for name in REQUIRED_EVENT_FIELDS],
         quantity_number.alias("quantity_number"),
-        amount_text.alias("_amount_text"),
+        amount_text.alias("amount_text"),
         event_time.alias("event_time"),
     )
     return typed.select(
-        *[c for c in typed.columns if c != "_amount_text"],
-        F.col("_amount_text").try_cast(EXACT_AMOUNT).alias("amount_exact"),
-        finite_or_null(F.col("_amount_text").try_cast("double")).alias("amount"),
+        "*",
+        finite_or_null(F.col("amount_text").try_cast("double")).alias("amount"),
     ).withColumn("quantity", F.col("quantity_number").try_cast("int"))
 
 

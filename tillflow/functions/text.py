@@ -16,10 +16,6 @@ UNSIGNED_INT_TEXT = r"^[0-9]+\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Exact amounts: 28 integer digits and 10 fraction digits hold every amount
-# text of the feeds exactly, and sums of them, without overflow.
-EXACT_AMOUNT = "decimal(38,10)"
-
 
 def has_visible_char(c: Column) -> Column:
     """Non-null and holding a character other than a plain space."""

@@ -2,9 +2,9 @@
 
 Lines are typed as a schema-on-read CSV scan would type them, checked
 against the batch rules, reduced to one survivor per transaction id and
-summed per region and business day.  Amounts are summed exactly as
-decimals and rounded half up to cents once, so totals do not depend on the
-order in which Spark adds them.
+summed per region and business day.  Amounts of any size are summed exactly
+and rounded half up to cents once, so totals do not depend on the order in
+which Spark adds them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tillflow.functions.batch_rules import (
     with_batch_types,
 )
 from tillflow.operators.dedup import any_per_key, first_per_key
+from tillflow.operators.exact_sum import merged_sums, partial_sums
 from tillflow.session import prepare_session
 from tillflow.sources.tables import LINE_KEY, TRANSACTION_FIELDS, transaction_lines
 
@@ -67,7 +68,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """One surviving valid line per transaction id, typed.
 
-    Columns: the clean transaction columns plus ``amount_exact``.
+    Columns: the clean transaction columns plus ``amount_text``, as written.
     """
     return survivors(with_batch_types(lines), batch_valid())
 
@@ -77,7 +78,7 @@ def survivors(typed: DataFrame, where=None) -> DataFrame:
     when given): the first by date, amount, customer, region, product,
     quantity and payment method."""
     first = first_per_key(
-        typed, ["transaction_id"], SURVIVOR_ORDER, carry=["amount_exact"], where=where
+        typed, ["transaction_id"], SURVIVOR_ORDER, carry=["transaction_amount"], where=where
     )
     return first.select(
         "transaction_id",
@@ -88,7 +89,7 @@ def survivors(typed: DataFrame, where=None) -> DataFrame:
         "product_id",
         F.col("quantity_value").alias("quantity"),
         "payment_method",
-        "amount_exact",
+        F.col("transaction_amount").alias("amount_text"),
     )
 
 
@@ -103,16 +104,11 @@ def summarize_region_days(clean: DataFrame) -> DataFrame:
     """Sales per region and day over deduplicated transactions.
 
     Ids are unique after deduplication, so counting rows counts distinct
-    ids without a distinct aggregate.  Amounts too large for the exact sum are
-    added as doubles.
+    ids without a distinct aggregate.
     """
-    exact = F.round(F.coalesce(F.sum("amount_exact"), F.lit(0)), 2).cast("double")
-    larger = F.sum(F.when(F.col("amount_exact").isNull(), F.col("transaction_amount")))
-    summary = clean.groupBy("region_id", "transaction_date_normalized").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        (exact + F.coalesce(larger, F.lit(0.0))).alias("total_sales"),
-    )
+    keys = ["region_id", "transaction_date_normalized"]
+    counts = {"transaction_count": F.lit(1), "total_quantity": F.col("quantity")}
+    summary = merged_sums(partial_sums(clean, keys, "amount_text", counts), keys, "total_sales", list(counts))
     return with_calendar(summary).select(*SUMMARY_COLUMNS)
 
 

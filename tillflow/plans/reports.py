@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import has_visible_char
+from tillflow.operators.exact_sum import merged_sums, partial_sums
 from tillflow.plans import batch
 from tillflow.plans.warehouse import (
     build_star,
@@ -325,12 +326,10 @@ def batch_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """
     prepare_session(spark)
     lines = transaction_lines(spark, root)
-    batch_side = batch.clean_transactions(lines).groupBy(
-        "region_id", F.col("transaction_date_normalized").alias("sales_date")
-    ).agg(
-        F.count(F.lit(1)).alias("batch_count"),
-        F.round(F.sum("amount_exact"), 2).cast(TOTAL).alias("batch_sales"),
-    )
+    keys = ["region_id", "sales_date"]
+    clean = batch.clean_transactions(lines).withColumnRenamed("transaction_date_normalized", "sales_date")
+    partial = partial_sums(clean, keys, "amount_text", {"batch_count": F.lit(1)})
+    batch_side = merged_sums(partial, keys, "batch_sales", ["batch_count"], TOTAL)
     warehouse_side = sales_rows(staging_rows(lines)).groupBy(
         "region_id", F.col("full_date").alias("sales_date")
     ).agg(
