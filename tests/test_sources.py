@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tillflow.plans.batch import region_daily_sales_from_lines
+from tillflow.plans.intake import batch_job_from_csv
 from tillflow.sources.files import (
     read_checked_csv,
     read_csv_headers,
@@ -50,6 +51,32 @@ def test_csv_empty_and_quoted_fields(spark, scratch):
     assert summary == []
 
 
+def test_csv_fields_keep_every_character(spark, scratch):
+    # Made-up till files: quotes, commas and line breaks inside fields, columns
+    # in another order, an unknown one, one missing, and a line without values.
+    write(scratch, "a.csv", HEADER + '\n"say ""hi"", you","two\nlines",2024-03-17," 1.00 ","","\u6f22\r\nx",,Cash\n,,,,,,,\n')
+    write(scratch, "b.csv", "\ufeffquantity,note,transaction_id\n3,x,T1\n4,,T2\n")
+    write(scratch, "c.csv", HEADER + "\n")
+    found = {(os.path.basename(r[0]), r[1]): tuple(r)[2:] for r in read_csv_lines(spark, scratch).collect()}
+    assert found == {
+        ("a.csv", 1): ('say "hi", you', "two\nlines", "2024-03-17", " 1.00 ", "", "\u6f22\r\nx", None, "Cash"),
+        ("a.csv", 2): (None,) * 8,
+        ("b.csv", 1): ("T1", None, None, None, None, None, "3", None),
+        ("b.csv", 2): ("T2", None, None, None, None, None, "4", None),
+    }
+
+
+def test_batch_job_starts_from_csv_files(spark, scratch):
+    # Made-up landings; the second has two columns swapped and is refused.
+    for k, header in enumerate([HEADER, HEADER.replace("customer_id,transaction_date", "transaction_date,customer_id")]):
+        os.makedirs(f"{scratch}/in/file_id={k}")
+        write(f"{scratch}/in/file_id={k}", "sales.csv", header + f"\nT{k},C1,2024-03-17,2.50,R1,P1,2,Cash\n")
+    summary = batch_job_from_csv(spark, f"{scratch}/in", f"{scratch}/zones").collect()
+    assert [(r["region_id"], r["transaction_count"], r["total_sales"]) for r in summary] == [("R1", 1, 2.5)]
+    staged = spark.read.parquet(f"{scratch}/zones/staging/transactions")
+    assert [r["customer_id"] for r in staged.orderBy("file_id").collect()] == ["C1", "2024-03-17"]
+
+
 def test_csv_round_trip_through_batch_rules(spark, scratch):
     body = "\n".join(
         [

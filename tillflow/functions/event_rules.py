@@ -188,6 +188,21 @@ def validation_reason() -> Column:
     )
 
 
+# Seconds since 1970 of the first instant of year 1 and of year 10000.
+_YEAR_1, _YEAR_10000 = -62135596800, 253402300800
+
+
+def with_epoch_times(decoded: DataFrame) -> DataFrame:
+    """Decoded records whose ``event_time`` may also be a JSON number: seconds
+    since 1970-01-01 00:00 UTC.  Digits beyond microseconds are dropped;
+    numbers outside the years 1 to 9999 stay invalid."""
+    written = F.when(F.col("event_time_json").rlike(_NUMBER_JSON), F.col("event_time_json"))
+    seconds = F.regexp_replace(written, r"(\.[0-9]{6})[0-9]+$", "$1").try_cast("decimal(38,12)")
+    inside = (seconds >= _YEAR_1) & (seconds < _YEAR_10000)
+    instant = F.timestamp_micros(F.when(inside, seconds * 1_000_000).cast("bigint"))
+    return decoded.withColumn("event_time", F.coalesce("event_time", instant))
+
+
 def all_fields_present() -> Column:
     """Producer-side completeness: one JSON object with all six fields
     present, not null and not empty text; values are not checked."""

@@ -51,11 +51,21 @@ def partial_sums(df: DataFrame, keys: Sequence[str | Column], text: str, others:
 
 def merged_sums(partial: DataFrame, keys: Sequence[str], total: str, others: Sequence[str], kind: str = "double") -> DataFrame:
     """Totals per key of stored partial sums, rounded half up to cents."""
-    by_place = partial.groupBy(*keys, "place").agg(*(F.sum(n).alias(n) for n in others), F.sum("part").alias("part"))
+    return merged_totals(partial, keys, {total: F.col("part")}, others, kind)
+
+
+def merged_totals(
+    partial: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], others: Sequence[str], kind: str = "double"
+) -> DataFrame:
+    """Like :func:`merged_sums` for several totals, each with the parts it adds up."""
+    by_place = partial.groupBy(*keys, "place").agg(
+        *(F.sum(n).alias(n) for n in others), *(F.sum(part).alias(f"_{n}") for n, part in totals.items())
+    )
     sums = by_place.groupBy(*keys).agg(
-        *(F.sum(n).cast("bigint").alias(n) for n in others), F.collect_list(F.struct("place", "part")).alias("_parts")
+        *(F.sum(n).cast("bigint").alias(n) for n in others),
+        *(F.collect_list(F.struct("place", F.col(f"_{n}").alias("part"))).alias(f"_{n}") for n in totals),
     )
-    return sums.select(*keys, *others, rounded_total("_parts").try_cast(kind).alias(total))
+    return sums.select(*keys, *others, *(rounded_total(f"_{n}").try_cast(kind).alias(n) for n in totals))
 
 
 def rounded_total(parts: str) -> Column:

@@ -156,3 +156,18 @@ SELECT event_date, CAST(count(*) AS BIGINT) AS accepted_events,
   max(lag_s) AS max_lag_seconds
 FROM lagged GROUP BY event_date
 """
+
+# Dead letters once more, with numeric event times written as instants.
+DEAD_LETTER_REPLAY_SQL = "WITH replayed AS (WITH " + EVENTS_CTE + r"""
+  SELECT event_seq, received_at, CASE WHEN t_t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+      AND TRY_CAST(j_t AS DOUBLE) >= -62135596800 AND TRY_CAST(j_t AS DOUBLE) < 253402300800
+    THEN CAST(json_merge_patch(j, json_object('event_time', strftime(
+      make_timestamp(CAST(trunc(TRY_CAST(j_t AS DECIMAL(38,12)) * 1000000) AS BIGINT)), '%Y-%m-%dT%H:%M:%S.%fZ'))) AS VARCHAR)
+    ELSE payload END AS payload
+  FROM ev_outcome WHERE rejection_reason IS NOT NULL),
+taken AS (WITH """ + EVENTS_CTE + "SELECT j_id AS id FROM ev_outcome WHERE rejection_reason IS NULL)," + EVENTS_CTE.replace(
+    "FROM txn_events", "FROM replayed"
+) + r"""
+SELECT event_seq, transaction_id, customer_id, region_id, quantity, amount, event_time
+FROM ev_outcome WHERE rejection_reason IS NULL AND j_id NOT IN (SELECT id FROM taken)
+"""

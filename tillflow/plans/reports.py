@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import has_visible_char
+from tillflow.functions.warehouse_rules import with_warehouse_types
 from tillflow.operators.exact_sum import merged_sums, partial_sums
 from tillflow.plans import batch
 from tillflow.plans.warehouse import (
+    FACT_ORDER,
     build_star,
     read_star,
     sales_rows,
@@ -28,7 +30,7 @@ from tillflow.plans.warehouse import (
     write_and_publish_star,
 )
 from tillflow.session import new_run_dir, prepare_session
-from tillflow.sources.tables import transaction_lines
+from tillflow.sources.tables import landed_files, transaction_lines
 
 TOTAL = "decimal(28,2)"
 GROWTH = "decimal(38,2)"
@@ -36,6 +38,8 @@ OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 # Cutoff and windows the standard reports use.
 AS_OF = dt.date(2025, 12, 31)
+# Days from the end of a month to the close of its books.
+CLOSE_DAYS = 5
 
 
 def _money_sum(col: str = "transaction_amount") -> F.Column:
@@ -353,6 +357,61 @@ def batch_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def restatements(lines: DataFrame, files: DataFrame, close_days: int = CLOSE_DAYS) -> DataFrame:
+    """Sales of each month as known when its books closed, and as known now.
+
+    A month closes ``close_days`` days after its last day has ended.  Survivors
+    are chosen by date first, so a transaction belongs to the earliest month
+    that any known line of it is dated in.  It is therefore enough to keep, per
+    transaction and month, the best line, the best line known at the close and
+    the first arrival: no month needs a deduplication of its own.
+    """
+    typed = with_warehouse_types(lines.join(files.select("file_id", "landed_at"), "file_id"))
+    month = F.trunc("full_date", "month")
+    closed_at = F.date_add(F.add_months("_month", 1), close_days).cast("timestamp")
+    line = F.when(F.col("is_valid"), F.struct(*FACT_ORDER))
+    per_month = (
+        typed.withColumn("_month", month)
+        .groupBy("transaction_id", "_month")
+        .agg(
+            F.min(line).alias("now"),
+            F.min(F.when(F.col("landed_at") < closed_at, line)).alias("at_close"),
+            F.min(F.when(F.col("is_valid"), F.col("landed_at"))).alias("_arrived"),
+        )
+        .filter(F.col("now").isNotNull())
+    )
+    before = Window.partitionBy("transaction_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    judged = per_month.withColumn("_earlier", F.min("_arrived").over(before))
+    earlier = F.col("_earlier")
+    kept = judged.select(
+        "_month",
+        F.when(earlier.isNull(), F.col("now.amount_value")).alias("now"),
+        F.when(earlier.isNull() | (earlier >= closed_at), F.col("at_close.amount_value")).alias("at_close"),
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
+    months = kept.groupBy("_month").agg(
+        F.count("at_close").alias("transactions_at_close"),
+        total("at_close").alias("sales_at_close"),
+        F.count("now").alias("transactions_now"),
+        total("now").alias("sales_now"),
+    )
+    return months.filter("transactions_at_close > 0 or transactions_now > 0").select(
+        F.year("_month").alias("year"),
+        F.month("_month").alias("month"),
+        "transactions_at_close",
+        "sales_at_close",
+        "transactions_now",
+        "sales_now",
+        (F.col("sales_now") - F.col("sales_at_close")).cast(TOTAL).alias("restatement"),
+    )
+
+
+def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How far late files changed each month's sales after its books were closed."""
+    prepare_session(spark)
+    return restatements(transaction_lines(spark, root), landed_files(spark, root))
+
+
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many customers of each first-purchase month buy again, and for how much."""
     return cohort_retention(_sales(spark, root))

@@ -173,3 +173,19 @@ FROM (SELECT * FROM formed QUALIFY count(*) OVER (PARTITION BY dimension, common
 LEFT JOIN sold USING (dimension, source_id)
 GROUP BY ALL
 """
+
+# One deduplication per month, over the lines that had landed at its close.
+MONTH_CLOSE_RESTATEMENTS_SQL = "WITH " + WAREHOUSE_CTE + r"""
+, landed AS (SELECT v.*, date_trunc('month', full_date) AS m, landed_at FROM wh_valid v JOIN landed_files USING (file_id)),
+months AS (SELECT DISTINCT m, timezone('UTC', m + INTERVAL 1 MONTH + INTERVAL 5 DAY) AS closed_at FROM landed),
+ranked AS (
+  SELECT months.m AS closing, l.m, amount_value, row_number() OVER (PARTITION BY months.m, transaction_id
+    ORDER BY full_date, amount_value, customer_id, region_id, product_id, quantity_value, payment_method) AS rn
+  FROM months JOIN landed l ON l.landed_at < closed_at),
+at_close AS (SELECT m, count(*) AS n, sum(amount_value) AS s FROM ranked WHERE rn = 1 AND m = closing GROUP BY m),
+today AS (SELECT date_trunc('month', full_date) AS m, count(*) AS n, sum(transaction_amount) AS s FROM wh_sales GROUP BY 1)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+  coalesce(c.n, 0) AS transactions_at_close, coalesce(c.s, 0) AS sales_at_close,
+  coalesce(t.n, 0) AS transactions_now, coalesce(t.s, 0) AS sales_now, coalesce(t.s, 0) - coalesce(c.s, 0) AS restatement
+FROM at_close c FULL JOIN today t USING (m)
+"""

@@ -71,6 +71,9 @@ STAR_TABLES = [
     "fact_region_daily_sales",
 ]
 
+# Beside them, a load that later ones add to lists the landings it holds.
+LOADED_FILES = "loaded_files"
+
 
 def staging_rows(lines: DataFrame) -> DataFrame:
     """All lines with their eight fields as text, bad and repeated included."""
@@ -170,21 +173,29 @@ def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
     return dims
 
 
-def fact_transactions_table(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Find the four dimension keys and number facts by transaction id.
+def with_dimension_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Find the four dimension keys of fact rows with natural ids.
 
     A date's key follows from the date itself.  The region dimension is small
     and broadcast after a size check;
     customer and product joins are left to adaptive execution, which splits
     the partition of a dominant customer (the walk-in account) if skewed.
     """
-    looked_up = (
+    return (
         sales.withColumn("date_key", date_key(F.col("full_date")))
         .join(bounded_broadcast(dims["dim_region"]), "region_id")
         .join(dims["dim_customer"], "customer_id")
         .join(dims["dim_product"], "product_id")
     )
-    keyed = gapless_keys(looked_up, "transaction_id", "transaction_key")
+
+
+def fact_transactions_table(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Find the four dimension keys and number facts by transaction id."""
+    return fact_columns(gapless_keys(with_dimension_keys(sales, dims), "transaction_id", "transaction_key"))
+
+
+def fact_columns(keyed: DataFrame) -> DataFrame:
+    """The transaction fact's columns, from rows with all their keys."""
     return keyed.select(
         "transaction_key",
         "transaction_id",
@@ -281,8 +292,11 @@ STAR_REFERENCES = [
 ]
 
 
-def write_and_publish_star(star: dict[str, DataFrame], warehouse_root: str) -> str:
+def write_and_publish_star(
+    star: dict[str, DataFrame], warehouse_root: str, landings: DataFrame | None = None
+) -> str:
     """Write six tables to a new load folder, audit them, then publish.
+    ``landings`` lists the files whose lines they hold, for later loads.
 
     Publishing appends one row naming the load to ``<root>/_published``;
     readers take the newest published load, so a failed or unaudited load
@@ -296,6 +310,8 @@ def write_and_publish_star(star: dict[str, DataFrame], warehouse_root: str) -> s
         if name == "fact_transactions":
             df = df.sortWithinPartitions("date_key")
         df.write.mode("overwrite").parquet(f"{load_dir}/{name}")
+    if landings is not None:
+        landings.write.mode("overwrite").parquet(f"{load_dir}/{LOADED_FILES}")
     written = read_star(spark, load_dir)
     # All audits in one job: each violation is tagged with its audit's name.
     tagged = [

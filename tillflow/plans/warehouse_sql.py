@@ -154,3 +154,23 @@ judged AS (
   FROM cells)
 SELECT * FROM judged WHERE violation IS NOT NULL
 """
+
+# Ids of the first load are numbered before those that later landings bring.
+WAREHOUSE_INCREMENTAL_LOAD_SQL = "WITH " + WAREHOUSE_CTE + r"""
+, arrived AS (
+  SELECT v.*, landed_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AS later FROM pos_transactions v JOIN landed_files USING (file_id)),
+customers AS (SELECT customer_id AS id, row_number() OVER (ORDER BY bool_and(later), customer_id) AS k
+  FROM arrived WHERE regexp_matches(customer_id, '[^ ]') GROUP BY customer_id),
+products AS (SELECT product_id AS id, row_number() OVER (ORDER BY bool_and(later), product_id) AS k
+  FROM arrived WHERE regexp_matches(product_id, '[^ ]') GROUP BY product_id),
+regions AS (SELECT region_id AS id, row_number() OVER (ORDER BY bool_and(later), region_id) AS k
+  FROM arrived WHERE regexp_matches(region_id, '[^ ]') GROUP BY region_id),
+transactions AS (SELECT transaction_id AS id,
+    row_number() OVER (ORDER BY bool_and(landed_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'), transaction_id) AS k
+  FROM wh_valid JOIN landed_files USING (file_id) GROUP BY transaction_id)
+SELECT t.k AS transaction_key, transaction_id,
+  CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key,
+  c.k AS customer_key, p.k AS product_key, r.k AS region_key, transaction_amount, quantity, payment_method, 1 AS transaction_count
+FROM wh_sales JOIN transactions t ON t.id = transaction_id JOIN customers c ON c.id = customer_id
+  JOIN products p ON p.id = product_id JOIN regions r ON r.id = region_id
+"""
