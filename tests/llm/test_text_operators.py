@@ -74,6 +74,16 @@ def test_repeated_passages(docs, texts, none, monkeypatch):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_long_words_of_two_letters_differ(spark):
+    # Sums of letters times powers of a number are equal for these two words.
+    parity = [bin(k).count("1") % 2 for k in range(4096)]
+    one, other = ("".join(letters[p] for p in parity) for letters in ("ab", "ba"))
+    begin = " ".join(f"w{k}" for k in range(12))
+    rows = spark.createDataFrame([(0, f"{begin} {one}"), (1, f"{begin} {other}"), (2, f"{begin} {other}")], "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in substring_dedup.remove_repeated_passages(rows).collect()}
+    assert removed == {0: 0, 1: 0, 2: 13}
+
+
 def test_simhash_groups(docs, texts, none):
     found = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     bits = {}
@@ -117,6 +127,8 @@ def test_evaluation_passages(spark, docs, texts, none, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1)
     again = {r["doc_id"]: r for r in decontamination.find_contamination(docs, items).collect()}
     assert {k: tuple(r) for k, r in found.items()} == {k: tuple(r) for k, r in again.items()}
+    clashing = docs.withColumnsRenamed({"n_words": "earlier_hit_words", "score": "_hit_words"})
+    assert decontamination.find_contamination(clashing, items).where("size(hit_words) > 0").count() == sum(bool(r["hit_words"]) for r in found.values())
     clean = decontamination.remove_contamination(docs, items)
     rows = {r["doc_id"]: r["text"] for r in clean.collect()}
     assert clean.columns == docs.columns and rows[6] is None and rows[4] == "" and rows[13] == texts[13]

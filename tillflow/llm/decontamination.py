@@ -77,8 +77,8 @@ def _text(words: Words, first: int, size: int) -> bytes:
 def _item_blocks(items: DataFrame, item_id: str, text: str):
     """The evaluation items in blocks of bounded size, read one partition at a time."""
     block, size = [], 0
-    rows = items.select(F.col(item_id).cast("string"), F.col(text).cast("binary"))
-    for item, value in rows.where(F.col(text).isNotNull()).toLocalIterator():
+    rows = items.where(quoted(text).isNotNull()).select(quoted(item_id).cast("string"), quoted(text).cast("binary"))
+    for item, value in rows.toLocalIterator():
         if block and size + len(value) > BLOCK_BYTES:
             yield block
             block, size = [], 0
@@ -128,7 +128,9 @@ def find_contamination(
         if found:
             both = {new: F.array_sort(F.array_union(new, old)) for new, old in found.items()}
             out = out.withColumns(both).drop(*found.values())
-        found = {"hit_words": "earlier_hit_words", "item_ids": "earlier_item_ids"}
+        # Names that no column of the documents has.
+        longest = "_" * max(map(len, kept))
+        found = {name: f"{longest}{name}" for name in ("hit_words", "item_ids")}
     return out if keep is None or text in keep else out.drop(text)
 
 

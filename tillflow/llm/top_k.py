@@ -42,11 +42,10 @@ def best_matches(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     size = max(len(points), len(block))
     points = np.pad(points, ((0, size - len(points)), (0, 0)))
     block = np.pad(block, ((0, size - len(block)), (0, 0)))
-    # Whole numbers add up exactly as doubles below 2**53, else as 64-bit integers.
+    # Whole numbers add up exactly as doubles below 2**53 and as 64-bit integers below
+    # 2**63.  Beside a larger score, extended doubles keep those that fit in 64 bits exact.
     bound = size * np.abs(points).max(initial=0) * np.abs(block).max(initial=0)
-    exact = np.float64 if bound < 2**52 else np.int64
-    if bound >= 2**63:
-        raise OverflowError("scores do not fit in 64 bits")
+    exact = np.float64 if bound < 2**52 else np.int64 if bound < 2**63 else np.longdouble
     points, block = points.astype(exact), block.astype(exact)
     cuts = range(0, size, DIMENSIONS)
     rest_of = lambda m: np.sqrt(np.cumsum(np.square(m.astype(np.float64))[::-1], 0)[::-1])
@@ -70,6 +69,8 @@ def best_matches(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
                 alive, score = alive[inside], score[inside]
             score = score + point[cut : cut + DIMENSIONS] @ block[cut : cut + DIMENSIONS, alive]
         order = np.lexsort((ids[alive], -score))[:k]
+        if exact is np.longdouble and (np.abs(score[order]) >= 2**63).any():
+            raise OverflowError(f"a score of query {query_id} does not fit in 64 bits")
         out.append((np.full(len(order), query_id), ids[alive[order]], score[order].astype(np.int64)))
     columns = [np.concatenate([np.empty(0, np.int64), *x]) for x in zip(*out, strict=True)] if out else [[]] * 3
     return pa.table([pa.array(x, pa.int64()) for x in columns], ["query_id", "vec_id", "score"])
@@ -84,7 +85,9 @@ def top_matches(
     exact.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties
     go to the smaller id, and a query with fewer others gets them all.  Rows
     with a null id, a null vector, or a null or non-finite component take no
-    part.  A shorter vector counts as zero in the components it lacks.
+    part.  A shorter vector counts as zero in the components it lacks.  Repeated
+    rows each take part.  A score among the best that does not fit in 64 bits is
+    an error.
 
     Queries and vectors meet in blocks of bounded size, each pair of blocks once.
     """

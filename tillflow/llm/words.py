@@ -14,6 +14,7 @@ from tillflow.llm.batches import buffer_and_offsets
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 _CHUNK = 1 << 19
+_SUMMED = 128
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -48,15 +49,17 @@ class Words:
         return np.bincount(self.rows, minlength=self.n_rows)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in every process."""
+        """A 64-bit hash of every word, the same in every process.
+
+        Sums of powers can be alike for long words of two letters, so words
+        of over ``_SUMMED`` bytes get a cryptographic hash.
+        """
         out = np.empty(len(self.starts), np.uint64)
         first = 0
         while first < len(out):
             low = self.starts[first]
             last = int(np.searchsorted(self.ends, low + _CHUNK, "right"))
             if last <= first:  # a word longer than a chunk
-                word = self.data[low : self.ends[first]].tobytes()
-                out[first] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
                 first += 1
                 continue
             part = self.data[low : self.ends[last - 1]]
@@ -65,6 +68,9 @@ class Words:
             starts, ends = self.starts[first:last] - low, self.ends[first:last] - low
             out[first:last] = (sums[ends] - sums[starts]) * _INVERSES[starts]
             first = last
+        for k in np.flatnonzero(self.ends - self.starts > _SUMMED):
+            word = self.data[self.starts[k] : self.ends[k]].tobytes()
+            out[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return mixed(out)
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
