@@ -2,7 +2,7 @@
 
 import json
 
-from tillflow.functions.event_rules import MALFORMED
+from tillflow.functions.event_rules import MALFORMED, decode_events, written_value
 from tillflow.streaming.classify import classify_events
 
 BASE = {
@@ -149,3 +149,20 @@ def test_line_parse_keeps_json_text_as_written(spark, data_dir, scratch):
     assert row["quantity_json"] == '"\\u0033"'
     assert row["amount_json"] == "82.00"
     assert row["event_time_json"] == '"2024-01-01T10:00:00Z"'
+
+
+def test_values_are_taken_from_the_top_level_as_written(spark):
+    # Made-up events with nested and repeated keys of the same names.
+    payloads = [
+        '{"x":{"event_time":"x","amount":82.00},"event_time":"2024-01-01","amount":82.0,"quantity":1}',
+        '{"event_time":"a\\u0062","amount":82.0,"quantity":1,"y":[{"amount":82.00,"quantity":1.0,"event_time":"ab"}]}',
+        '{"amount":1,"amount" : 2.50,"quantity":"{\\"amount\\":3}","event_time":5}',
+    ]
+    decoded = decode_events(records(spark, payloads)).select(
+        "event_seq", "amount_text", written_value("quantity").alias("q"), written_value("event_time").alias("t")
+    )
+    assert [tuple(r)[1:] for r in decoded.orderBy("event_seq").collect()] == [
+        ("82.0", "1", '"2024-01-01"'),
+        ("82.0", "1", '"a\\u0062"'),
+        ("2.50", '"{\\"amount\\":3}"', "5"),
+    ]

@@ -38,6 +38,8 @@ _SENTINEL = '"\\u0000end-of-record"'
 _SENTINEL_JSON = '"\\u0000end-of-record"'
 
 _NUMBER_JSON = r"^-?[0-9]"
+_PLAIN_VALUE = r'\s*:\s*("(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*)'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]:]|[^\s"{}\[\]:,]++'
 _SIGNED_INT = r"^[+-]?[0-9]+\z"
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _ISO_INSTANT = (
@@ -57,14 +59,35 @@ def _string_value(obj: Column, name: str, as_json: Column) -> Column:
     )
 
 
-def _written_number(name: str, value: Column) -> Column:
-    """The number text of a top-level field exactly as the payload writes
-    it (``82.00`` stays ``82.00``).  A nested or repeated key can match too,
-    so of all matches the last one with the parsed ``value`` counts."""
-    pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    matches = F.regexp_extract_all(F.col("payload"), F.lit(pattern), F.lit(1))
-    number = value.try_cast("double")
-    return F.try_element_at(F.filter(matches, lambda text: text.try_cast("double") == number), F.lit(-1))
+def written_value(name: str) -> Column:
+    """The text of a top-level string or number exactly as the payload writes
+    it (``82.00`` stays ``82.00``, a string keeps its quotes and escapes).
+
+    Mostly one place in the payload can be meant.  Where a nested or repeated
+    key has the same name, the payload is read token by token and the last value
+    at the top level counts.
+    """
+    found = F.regexp_extract_all(F.col("payload"), F.lit(f'"{name}"{_PLAIN_VALUE}'), F.lit(1))
+    start = F.struct(
+        F.lit(0).alias("depth"),
+        F.lit("").alias("before"),
+        F.lit(False).alias("named"),
+        F.lit(None).cast("string").alias("value"),
+    )
+
+    def step(seen: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        named = (token == ":") & (seen["depth"] == 1) & (seen["before"] == f'"{name}"')
+        return F.struct(
+            (seen["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("depth"),
+            token.alias("before"),
+            named.alias("named"),
+            F.when(seen["named"], F.when(~opens, token)).otherwise(seen["value"]).alias("value"),
+        )
+
+    tokens = F.regexp_extract_all(F.col("payload"), F.lit(_JSON_TOKEN), F.lit(0))
+    at_top = F.aggregate(tokens, start, step, lambda seen: seen["value"])
+    return F.when(F.size(found) > 1, at_top).otherwise(F.try_element_at(found, F.lit(1)))
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -113,7 +136,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     written = encoded.select(
         "*",
         *[
-            F.when(F.col(f"_enc_{name}").rlike(_NUMBER_JSON), _written_number(name, F.col(f"_enc_{name}"))).alias(
+            F.when(F.col(f"_enc_{name}").rlike(_NUMBER_JSON), written_value(name)).alias(
                 f"_num_{name}"
             )
             for name in REQUIRED_EVENT_FIELDS
