@@ -38,15 +38,21 @@ def amount_parts(text: str) -> Column:
     return F.expr(f"if({plain}, {one(text)}, concat({one('0')}, filter({several}, p -> p.part > 0)))")
 
 
-def partial_sums(df: DataFrame, keys: Sequence[str | Column], text: str, others: Mapping[str, Column]) -> DataFrame:
+def partial_sums(
+    df: DataFrame, keys: Sequence[str | Column], text: str, others: Mapping[str, Column], largest: Sequence[str] = ()
+) -> DataFrame:
     """Per key and ``place``, the sum ``part`` of the amounts in ``text``.
 
     ``others`` are numbers to add up beside it; each row's count once, at place 0.
+    Of the columns ``largest`` the largest value is kept.
     """
-    rows = df.select(*keys, *(v.alias(n) for n, v in others.items()), F.posexplode(amount_parts(text)).alias("_first", "_part"))
+    beside = [*(v.alias(n) for n, v in others.items()), *largest]
+    rows = df.select(*keys, *beside, F.posexplode(amount_parts(text)).alias("_first", "_part"))
     names = rows.columns[: len(keys)]
     once = [F.sum(F.when(F.col("_first") == 0, F.col(n))).cast("bigint").alias(n) for n in others]
-    return rows.groupBy(*names, F.col("_part.place").alias("place")).agg(*once, F.sum("_part.part").alias("part"))
+    return rows.groupBy(*names, F.col("_part.place").alias("place")).agg(
+        *once, *(F.max(n).alias(n) for n in largest), F.sum("_part.part").alias("part")
+    )
 
 
 def merged_sums(partial: DataFrame, keys: Sequence[str], total: str, others: Sequence[str], kind: str = "double") -> DataFrame:
@@ -55,17 +61,24 @@ def merged_sums(partial: DataFrame, keys: Sequence[str], total: str, others: Seq
 
 
 def merged_totals(
-    partial: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], others: Sequence[str], kind: str = "double"
+    partial: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    others: Sequence[str],
+    kind: str = "double",
+    largest: Sequence[str] = (),
 ) -> DataFrame:
     """Like :func:`merged_sums` for several totals, each with the parts it adds up."""
+    highest = [F.max(n).alias(n) for n in largest]
     by_place = partial.groupBy(*keys, "place").agg(
-        *(F.sum(n).alias(n) for n in others), *(F.sum(part).alias(f"_{n}") for n, part in totals.items())
+        *(F.sum(n).alias(n) for n in others), *highest, *(F.sum(part).alias(f"_{n}") for n, part in totals.items())
     )
     sums = by_place.groupBy(*keys).agg(
         *(F.sum(n).cast("bigint").alias(n) for n in others),
+        *highest,
         *(F.collect_list(F.struct("place", F.col(f"_{n}").alias("part"))).alias(f"_{n}") for n in totals),
     )
-    return sums.select(*keys, *others, *(rounded_total(f"_{n}").try_cast(kind).alias(n) for n in totals))
+    return sums.select(*keys, *others, *largest, *(rounded_total(f"_{n}").try_cast(kind).alias(n) for n in totals))
 
 
 def rounded_total(parts: str) -> Column:

@@ -15,3 +15,19 @@ SELECT region_id, sales_date, CAST(sum(b) AS BIGINT) AS batch_transactions, CAST
   CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_sales
 FROM sales GROUP BY region_id, sales_date
 """
+
+CUSTOMER_VALUE_SCORES_SQL = "WITH " + BATCH_TYPED_CTE + "," + EVENTS_CTE + r"""
+, sales AS (
+  SELECT customer_id, d AS sales_date, amount_exact FROM batch_survivors
+  UNION ALL
+  SELECT customer_id, CAST(event_time AS DATE), amount_exact FROM ev_outcome WHERE rejection_reason IS NULL),
+customers AS (
+  SELECT customer_id, max(sales_date) AS last_purchase_date, count(*) AS purchases,
+    CAST(round(sum(amount_exact), 2) AS DOUBLE) AS total_sales
+  FROM sales WHERE regexp_matches(customer_id, '[^ ]') GROUP BY customer_id)
+SELECT *,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM customers
+"""
