@@ -11,7 +11,8 @@ id.  Three exchanges find them all without shuffling every window:
 3. Every shard of documents compiles its confirmed passages into Aho-Corasick
    automata and streams all its texts through them.
 
-Documents are dealt to shards by id, and passages to buckets by hash.  A shard
+Documents are dealt to shards by id, and passages to buckets by hash; there are
+more of both the more text there is, so that each fits one task.  A shard
 names a passage once however often it holds it, so the commonest phrase is no
 larger for a bucket than the number of shards.
 """
@@ -31,6 +32,8 @@ from tillflow.llm.batches import filled_bytes, quoted
 from tillflow.llm.words import Words, covered_words, split_words
 
 WINDOW, PHRASE = 13, 5
+#: Text that one bucket of shards holds at most on average, in bytes.
+BUCKET_BYTES = 32 << 20
 #: Passages in one automaton, which takes about 2 kB for each.
 AUTOMATON_PASSAGES = 50_000
 
@@ -166,7 +169,8 @@ def remove_repeated_passages(
     empty table gives no rows.  A null id counts as larger than any other; rows
     with equal ids do not remove anything from one another.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length(quoted(text)))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // BUCKET_BYTES + 1)
     shards = 2 * buckets
     dealt = docs.select(
         F.pmod(F.xxhash64(quoted(doc_id)), F.lit(shards)).cast("int").alias("shard"),
