@@ -15,6 +15,7 @@ from tillflow.llm.vocabulary import tokenizer_file
 LATIN = ["a", "The", "É", "é", "ñó", "ß", "ª", "µ", "ÿ", "×", "don't", "'s", "'", ".", ",", "...", ").", "$$$"]
 LATIN += ["_", "-", "!", "?", "1", "23", "½", " ", "  ", "\n", "\x85", "\xa0", "\xad", "\x00"]
 OTHERS = ["Σ", "ς", "J̌", "İ", "日本", "​", "’", "\x1c", "<", ">", "<|endoftext|>", "<|ENDOFTEXT|>", "😀"]
+OTHERS += ["\U0002a3ae", "\u1ac0", "\u05b9", "\u0315"]
 
 
 @pytest.mark.parametrize("encoder", [PairEncoder, LibraryEncoder])

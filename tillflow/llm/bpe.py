@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -22,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from tillflow.llm.batches import append_columns
 from tillflow.llm.vocabulary import WordCache, tokenizer_file
@@ -31,6 +31,8 @@ WORD_END = "</w>"
 #: Pieces merged together; their index takes about 200 bytes a letter.
 MERGED_PIECES = 5_000
 
+#: Composed and lower case; Python treats some newer letters and marks differently.
+_NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 #: How the vocabulary's text is split: endings, letters, single digits, the rest.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 
@@ -130,9 +132,7 @@ class PairEncoder:
                 if text in special:
                     pieces.append(text)
                 elif text:
-                    # Letter by letter, so that a final sigma is like any other.
-                    lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-                    pieces += _PIECES.findall(lower)
+                    pieces += _PIECES.findall(_NORMAL.normalize_str(text))
             parts.append(pieces)
         new = list(set(chain.from_iterable(parts)).difference(special))
         known = dict(zip(new, self._merged(new), strict=True))
