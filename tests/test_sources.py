@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tillflow.plans.batch import region_daily_sales_from_lines
 from tillflow.plans.intake import batch_job_from_csv
+from tillflow.session import prepare_session
 from tillflow.sources.files import (
+    MOST_COLUMNS,
     read_checked_csv,
     read_csv_headers,
     read_csv_lines,
@@ -125,3 +127,26 @@ def test_headers_of_files_split_into_many_blocks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {"big1.csv": (HEADER, True), "big2.csv": (swapped, False)}
+
+
+def test_short_lines_are_filled_by_the_parser(spark, scratch):
+    # A made-up till file; selecting fewer columns than declared spares an exception per missing one.
+    write(scratch, "a.csv", HEADER + "\nT1,C1,2024-03-17\n")
+    lines = read_csv_lines(spark, scratch)
+    declared = lines._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation().schema()
+    assert declared.length() == MOST_COLUMNS + 2
+    assert [tuple(r)[2:] for r in lines.collect()] == [("T1", "C1", "2024-03-17", None, None, None, None, None)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    prepare_session(spark)
+    spark.range(80).withColumn("day", F.col("id")).repartition(1).write.partitionBy("day").parquet(f"{scratch}/days")
+    spark.sparkContext.setJobGroup("listing", "list folders")
+    try:
+        assert spark.read.schema("id long, day long").parquet(f"{scratch}/days").rdd.getNumPartitions() > 0
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 64

@@ -66,8 +66,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     to end, since a line break may belong to a field.
     """
     columns = [f"_c{k}" for k in range(MOST_COLUMNS + 1)]
+    # The last column is never selected: with a selection, the parser itself fills
+    # the columns that a line lacks, while otherwise each costs an exception.
+    declared = [*columns, "_unused"]
     raw = (
-        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in declared]))
+        .option("columnPruning", True)
         .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
