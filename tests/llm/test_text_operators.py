@@ -74,6 +74,15 @@ def test_repeated_passages(docs, texts, none, monkeypatch):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_few_windows_cover_a_long_passage():
+    places, rows = np.r_[5:45, 60:61, 70:83], np.r_[[0] * 41, [1] * 13]
+    taken = substring_dedup.spaced(places, rows, 13)
+    assert taken.tolist() == [5, 18, 31, 44, 60, 70, 82]
+    words = [substring_dedup.covered_words(x, 13, 100).tolist() for x in (places, taken)]
+    assert words[0] == words[1]
+    assert len(substring_dedup.spaced(places[:0], rows[:0], 13)) == 0
+
+
 def test_long_words_of_two_letters_differ(spark):
     # Sums of letters times powers of a number are equal for these two words.
     parity = [bin(k).count("1") % 2 for k in range(4096)]

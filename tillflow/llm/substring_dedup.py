@@ -9,7 +9,8 @@ id.  Three exchanges find them all without shuffling every window:
 2. The windows of the other anchors are confirmed by their own hash, which
    gives the first document of each recurring passage.
 3. Every shard of documents compiles its confirmed passages into Aho-Corasick
-   automata and streams all its texts through them.
+   automata and streams all its texts through them.  Passages overlap where a
+   longer text recurs; of those, it takes as many as cover all words.
 
 Documents are dealt to shards by id, and passages to buckets by hash; there are
 more of both the more text there is, so that each fits one task.  A shard
@@ -120,6 +121,17 @@ def _looked_up(values: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndar
     return known[order[place]] == values, firsts[order[place]]
 
 
+def spaced(places: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
+    """Of windows at ascending ``places`` in texts ``rows``, some that cover the same words.
+
+    Windows that begin at neighbouring words overlap, so of each such run every
+    ``window``-th and the last are enough.
+    """
+    begins = np.r_[True, (np.diff(places) > 1) | (rows[1:] != rows[:-1])][: len(places)]
+    step = places - places[begins][np.cumsum(begins) - 1]
+    return places[(step % window == 0) | np.r_[begins[1:], True][: len(places)]]
+
+
 def _locate(shard: _Shard, begins: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarray:
     """Words covered by passages of earlier documents, found by automata.
 
@@ -195,7 +207,9 @@ def remove_repeated_passages(
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         own = _Shard(table, window, phrase)
         inside, firsts = _looked_up(own.windows, found)
-        places = np.flatnonzero(inside & own.whole)
+        texts = own.words.rows[: len(own.windows)]
+        places = np.flatnonzero(inside & own.whole & (firsts < own.ids[texts]))
+        places = spaced(places, texts[places], window)
         _, once = np.unique(own.windows[places], return_index=True)
         covered = _locate(own, places[once], firsts[places[once]], window)
         bounds = np.searchsorted(own.words.rows, np.arange(len(own.texts) + 1))
