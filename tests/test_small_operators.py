@@ -3,6 +3,8 @@ import datetime as dt
 import pytest
 
 from tillflow.operators.schema import MissingColumnsError, require_columns
+from tillflow.plans.landing import whole_line
+from tillflow.sources.tables import TRANSACTION_FIELDS
 from tillflow.streaming.classify import stamp_ingestion
 
 
@@ -18,3 +20,10 @@ def test_stamp_ingestion_with_fixed_instant(spark):
     at = dt.datetime(2024, 1, 1, 12, 0, 0)
     assert stamp_ingestion(df, at).first()["ingested_at"] == at
     assert stamp_ingestion(df).first()["ingested_at"] is not None
+
+
+def test_whole_lines_differ_where_fields_do(spark):
+    starts = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("-", None), (None, "-"), ("1:a", "b"), ("é", "b")]
+    rows = [(*start, *["x"] * 6) for start in starts]
+    lines = spark.createDataFrame(rows * 2, ", ".join(f"{c} string" for c in TRANSACTION_FIELDS))
+    assert lines.select(whole_line()).distinct().count() == len(rows)
