@@ -64,16 +64,17 @@ def extended_dimensions(star: dict[str, DataFrame], staging: DataFrame) -> dict[
 def extended_star(star: dict[str, DataFrame], staging: DataFrame) -> dict[str, DataFrame]:
     """A published star with the rows of new landings."""
     spark = staging.sparkSession
+    work_root(spark)
     dims = extended_dimensions(star, staging)
     fact = star["fact_transactions"]
-    arrived = sales_rows(staging)
+    # Known rows, new keys and changed rows are all found from these.
+    arrived = sales_rows(staging).checkpoint()
     known = fact.join(arrived.select("transaction_id"), "transaction_id", "left_semi")
     candidates = star_join(known, star).unionByName(arrived.select(*SALES_COLUMNS))
     sales = first_per_key(candidates, ["transaction_id"], _SALES_ORDER)
     keys = known.select("transaction_key", "transaction_id").unionByName(
         continued_keys(fact, arrived, "transaction_id", "transaction_key")
     )
-    work_root(spark)
     # Both facts are written from these rows.
     changed = fact_columns(with_dimension_keys(sales, dims).join(keys, "transaction_id")).checkpoint()
     facts = fact.join(changed, "transaction_id", "left_anti").select(*fact.columns).unionByName(changed)
