@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillflow.llm import collocations
@@ -58,6 +60,24 @@ def test_same_as_counting_every_phrase(spark, monkeypatch, range_bytes):
     assert collocations.collocations(docs.where("text = '' or text is null")).count() == 0
 
 
+@pytest.mark.parametrize("held_bytes", [32 << 20, 2000, 1])
+def test_a_task_adds_up_equal_edges(monkeypatch, held_bytes):
+    """Long input is read in slices; what they have in common is one row of the task."""
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 500)
+    monkeypatch.setattr(collocations, "HELD_BYTES", held_bytes)
+    texts = pa.array([b"in the new york times today " * 10] * 5)
+    batch = pa.record_batch([pa.array(["en", "en", "de", "en", "de"]), texts], ["lang", "text"])
+    all_frequent = np.full(1 << 13, 255, np.uint8)
+    made = pa.Table.from_batches(collocations._edges_of_task(iter([batch] * 20), all_frequent, all_frequent, 5)).to_pylist()
+    counts = Counter()
+    for edge in made:
+        counts[edge["lang"], edge["phrase"]] += edge["n"]
+    assert counts["en", b"new york times today in"] == 9 * 60
+    assert counts["de", b"today"] == 40
+    assert sum(counts.values()) == 60 * 100
+    assert len(made) == len(counts) or held_bytes == 1
+
+
 def test_scores_beyond_64_bits(spark):
     a, n, left, right = 4 * 10**14, 9 * 10**17, 10**15 + 7, 10**15 + 9
     counts = [("en", "", 0, n), ("en", "p", 1, left), ("en", "q", 1, right), ("en", "p q", 2, a)]

@@ -11,7 +11,7 @@ are too rare together, the edge is shorter.
    task, which marks the frequent ones in its part of a bitmap.  Bitmaps have a
    fixed largest size; phrases that share a bit only make some edges longer than
    needed.
-2. Edges are cut by the bitmap, spelled out and summed.
+2. Edges are cut by the bitmap, spelled out and summed, first within each task.
 3. Each phrase gets the flow of all edges that begin with it.  A phrase that
    always goes on with the same word, or always follows the same one, is part of
    that longer phrase and is left to it.
@@ -36,6 +36,8 @@ LONGEST, LEAST_COUNT, BEST = 5, 100, 2000
 PIECE_ENDS, BETWEEN = b".,;:!?\n\v\f\r", b" \t"
 #: Text for which one task sums the hashes, and text that is split at once.
 RANGE_BYTES, SLICE_BYTES = 32 << 20, 8 << 20
+#: Edges that a task keeps to add equal ones to.
+HELD_BYTES = 32 << 20
 #: Bits of the largest bitmap (128 MB).
 MOST_BITS = 30
 
@@ -178,6 +180,32 @@ def _edges(own: _Pieces, pairs: np.ndarray, parts: np.ndarray, longest: int) ->
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
+def _summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal edges of a task as one; different ones that fill half of ``HELD_BYTES`` are passed on."""
+    held, size = [], 0
+
+    def add_up() -> list[pa.RecordBatch]:
+        edges = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
+        edges = edges.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "size", "n"])
+        return edges.combine_chunks().to_batches()
+
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= HELD_BYTES:
+            held = add_up()
+            size = sum(x.nbytes for x in held)
+            if size >= HELD_BYTES // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from add_up()
+
+
+def _edges_of_task(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, parts: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    return _summed(_edges(own, pairs, parts, longest) for own in _pieces(batches))
+
+
 def phrase_counts(docs: DataFrame, *, lang: str, text: str, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """Every phrase of 2 to ``longest`` words that occurs ``least`` times in its language, and their words.
 
@@ -190,8 +218,7 @@ def phrase_counts(docs: DataFrame, *, lang: str, text: str, longest: int = LONGE
     parts = share(frequent_bitmap(rows, least, lambda own: _parts_of_pairs(own, pairs.value)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in _pieces(batches):
-            yield _edges(own, pairs.value, parts.value, longest)
+        return _edges_of_task(batches, pairs.value, parts.value, longest)
 
     spelled_out = rows.mapInArrow(run, _EDGE).withColumn("phrase", F.col("phrase").cast("string"))
     edges = spelled_out.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
